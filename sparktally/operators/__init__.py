@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: words, markers, sets, matrices, sketches, map/reduce."""
