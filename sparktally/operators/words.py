@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.text import words
+from sparktally.storage import shared_folder
 
 
 def tokenize(posts: DataFrame, doc: str = "post_id", text: str = "post") -> DataFrame:
@@ -70,6 +71,7 @@ def sorted_word_count(counts: DataFrame) -> DataFrame:
     partitions; only the per-partition sizes (one row each) are combined, so
     no single task ever holds the whole table.
     """
+    shared_folder(counts.sparkSession)
     ordered = (
         counts.repartitionByRange(F.col("word"))
         .sortWithinPartitions("word")

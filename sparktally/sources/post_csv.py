@@ -178,7 +178,7 @@ def read_csv_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole (files are bounded by the writer's records per
     file) and split at line feeds, so line numbers are exact.
     """
-    files = spark.read.option("wholetext", True).text(folder).select(
+    files = spark.read.text(folder, wholetext=True).select(
         F.input_file_name().alias("source_file"), "value"
     )
     exploded = files.select(

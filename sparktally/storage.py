@@ -8,20 +8,30 @@ job ever removes a path it did not create.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder, or raise if none is set."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """Return the cluster's shared checkpoint folder.
+
+    The folder comes from the session (``spark.checkpoint.dir``). Only a
+    single-machine session (``local`` master) without one gets a fresh
+    folder under the machine's temporary directory; on a cluster an unset
+    folder is an error, since executors could not share a local path.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        folder = tempfile.mkdtemp(prefix="sparktally-")
+        sc.setCheckpointDir(folder)
+        folder = sc.getCheckpointDir() or folder
     return folder.rstrip("/")
 
 
