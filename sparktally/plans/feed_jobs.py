@@ -14,6 +14,7 @@ from sparktally.operators import markers as mk
 from sparktally.operators import words as wd
 from sparktally.operators.cooccurrence import cooccurrence
 from sparktally.operators.sketches import fm_distinct
+from sparktally.plans.reference_sql import DISTINCT_POSTS, POST_WORDS as DISTINCT_POSTS_WORDS, marked_posts
 from sparktally.sources.feed import read_distinct_posts, read_post_feed
 
 
@@ -114,3 +115,55 @@ def fm_distinct_words_by_lang(spark: SparkSession, base: str) -> DataFrame:
 def word_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     """Word-pair weights: the post-word count matrix times its transpose."""
     return cooccurrence(read_distinct_posts(spark, base, "post"))
+
+
+# DuckDB reference SQL over the raw tables (registered as views under their names).
+WORD_COUNT_SQL = f"select word, count(*) as count from {DISTINCT_POSTS_WORDS} group by word"
+TOKENIZE_POSTS_SQL = f"select post_id, cast(pos as integer) as pos, word from {DISTINCT_POSTS_WORDS}"
+TERM_COUNTS_PER_POST_SQL = (
+    f"select post_id, word, count(*) as count from {DISTINCT_POSTS_WORDS} group by post_id, word"
+)
+SORTED_WORD_COUNT_SQL = (
+    f"select row_number() over (order by word) as ord, word, count(*) as count "
+    f"from {DISTINCT_POSTS_WORDS} group by word order by ord"
+)
+TOP_WORDS_SQL = (
+    f"select cast(row_number() over (order by count(*) desc, word) as integer) as rnk, word, "
+    f"count(*) as count from {DISTINCT_POSTS_WORDS} group by word order by rnk limit 100"
+)
+WORD_POST_FREQUENCY_SQL = (
+    f"select word, count(distinct post_id) as posts, count(*) as occurrences "
+    f"from {DISTINCT_POSTS_WORDS} group by word"
+)
+WORD_COUNT_BY_LOCATION_SQL = (
+    f"select location, word, count(*) as count from {DISTINCT_POSTS_WORDS} group by location, word"
+)
+WORD_COUNT_BY_LANG_SQL = f"select lang, word, count(*) as count from {DISTINCT_POSTS_WORDS} group by lang, word"
+FIRST_MARKER_SQL = (
+    f"select post_id, marker, cast(pos as integer) as pos from {marked_posts(DISTINCT_POSTS, 'post_id')} "
+    f"where marker is not null"
+)
+FOLLOWING_PHRASE_SQL = (
+    f"select post_id, marker, phrase from {marked_posts(DISTINCT_POSTS, 'post_id')} where marker is not null"
+)
+EXACT_PHRASE_COUNTS_SQL = (
+    f"select marker, count(*) as occurrences, count(distinct phrase) as distinct_phrases "
+    f"from {marked_posts(DISTINCT_POSTS, 'post_id')} where marker is not null group by marker"
+)
+DAILY_MARKER_REPORT_SQL = f"""
+with m as (select cast(posted_at at time zone 'UTC' as date) as day, marker
+           from {marked_posts(DISTINCT_POSTS, 'posted_at')}),
+     days as (select cast(unnest(generate_series(min(day), max(day), interval 1 day)) as date) as day from m),
+     grid as (select day, marker from days cross join (values ('MM'), ('OH'), ('SIGH'), ('UM')) k(marker))
+select g.day, g.marker, count(m.marker) as posts
+from grid g left join m on g.day = m.day and g.marker = m.marker
+group by g.day, g.marker"""
+DUPLICATE_DELIVERY_REPORT_SQL = (
+    "select post_id, count(*) as deliveries from post_feed group by post_id having count(*) > 1"
+)
+WORD_COOCCURRENCE_SQL = f"""
+with t as (select post_id, word, count(*) as c from {DISTINCT_POSTS_WORDS} group by post_id, word)
+select a.word as w1, b.word as w2, sum(a.c * b.c) as weight, count(*) as posts
+from t a join t b on a.post_id = b.post_id and a.word < b.word
+group by a.word, b.word"""
+DISTINCT_POSTS_SQL = f"select post_id, posted_at, received_at, location, lang, post from {DISTINCT_POSTS}"

@@ -120,3 +120,68 @@ def map_reduce_matrix_product(spark: SparkSession, base: str, reduce_tasks: int
         F.format_string("AxB:%d,%d", F.col("rows_a"), F.col("cols_b")).alias("label"),
         *mx.PRODUCT_KEY, "i", "k", "value",
     )
+
+
+# DuckDB reference SQL over the raw tables (registered as views under their names).
+_LABEL_RE = r"^([AB]):([0-9]+),([0-9]+):([0-9]+),([0-9]+)$"
+CLASSIFIED_ENTRIES_SQL = f"""(
+select *, case
+    when side is null or rows_a is null or cols_a is null or rows_b is null or cols_b is null then 'bad_label'
+    when cols_a <> rows_b then 'shape_mismatch'
+    when v is null then 'null_value'
+    when i < 0 or j < 0 or i >= (case when side = 'A' then rows_a else rows_b end)
+         or j >= (case when side = 'A' then cols_a else cols_b end) then 'out_of_bounds'
+  end as reason
+from (
+  select entry_id, label, i, j, v,
+         nullif(regexp_extract(label, '{_LABEL_RE}', 1), '') as side,
+         try_cast(nullif(regexp_extract(label, '{_LABEL_RE}', 2), '') as bigint) as rows_a,
+         try_cast(nullif(regexp_extract(label, '{_LABEL_RE}', 3), '') as bigint) as cols_a,
+         try_cast(nullif(regexp_extract(label, '{_LABEL_RE}', 4), '') as bigint) as rows_b,
+         try_cast(nullif(regexp_extract(label, '{_LABEL_RE}', 5), '') as bigint) as cols_b
+  from matrix_entries))"""
+DECODE_MATRIX_ENTRIES_SQL = f"""
+select entry_id, side, rows_a, cols_a, rows_b, cols_b, i, j, v
+from {CLASSIFIED_ENTRIES_SQL} where reason is null"""
+MATRIX_ENTRY_REJECTS_SQL = f"select entry_id, reason from {CLASSIFIED_ENTRIES_SQL} where reason is not null"
+_OPERANDS = f"""
+valid as ({DECODE_MATRIX_ENTRIES_SQL}),
+a as (select rows_a, cols_a, rows_b, cols_b, i, j, sum(v) as a from valid where side = 'A' group by all),
+b as (select rows_a, cols_a, rows_b, cols_b, i as j, j as k, sum(v) as b from valid where side = 'B' group by all),
+matched as (
+  select rows_a, cols_a, rows_b, cols_b, i, k, sum(a * b) as value
+  from a join b using (rows_a, cols_a, rows_b, cols_b, j) group by all),
+touched as (
+  select distinct rows_a, cols_a, rows_b, cols_b, i, k from (
+    select rows_a, cols_a, rows_b, cols_b, i, unnest(generate_series(0, cols_b - 1)) as k
+    from (select distinct rows_a, cols_a, rows_b, cols_b, i from valid where side = 'A')
+    union all
+    select rows_a, cols_a, rows_b, cols_b, unnest(generate_series(0, rows_a - 1)) as i, k
+    from (select distinct rows_a, cols_a, rows_b, cols_b, j as k from valid where side = 'B')))"""
+SPARSE_MATRIX_PRODUCT_SQL = f"""
+with {_OPERANDS}
+select 'AxB:' || rows_a || ',' || cols_b as label, rows_a, cols_a, rows_b, cols_b, i, k, value from matched"""
+LABELLED_MATRIX_PRODUCT_SQL = f"""
+with {_OPERANDS}
+select 'AxB:' || rows_a || ',' || cols_b as label, rows_a, cols_a, rows_b, cols_b, i, k,
+       coalesce(value, 0.0) as value
+from touched left join matched using (rows_a, cols_a, rows_b, cols_b, i, k)"""
+MATRIX_PRODUCT_INVENTORY_SQL = f"""
+with {_OPERANDS},
+entries as (select rows_a, cols_a, rows_b, cols_b, count(*) filter (where side = 'A') as entries_a,
+                   count(*) filter (where side = 'B') as entries_b from valid group by all),
+t as (select rows_a, cols_a, rows_b, cols_b, count(*) as cells_touched from touched group by all),
+m as (select rows_a, cols_a, rows_b, cols_b, count(*) as cells_matched from matched group by all)
+select rows_a, cols_a, rows_b, cols_b, entries_a, entries_b,
+       coalesce(cells_touched, 0) as cells_touched, coalesce(cells_matched, 0) as cells_matched
+from entries left join t using (rows_a, cols_a, rows_b, cols_b) left join m using (rows_a, cols_a, rows_b, cols_b)"""
+DENSE_TO_SPARSE_SQL = """
+with first_rows as (
+  select grid, i, vals from dense_rows qualify row_number() over (partition by grid, i order by row_id) = 1)
+select grid, i, j, v from (
+  select grid, i, unnest(generate_series(0, len(vals) - 1)) as j, unnest(vals) as v from first_rows)
+where v is not null and v <> 0"""
+GRID_GRAM_PRODUCT_SQL = f"""
+with s as ({DENSE_TO_SPARSE_SQL})
+select a.grid, a.i, b.i as k, sum(a.v * b.v) as value
+from s a join s b on a.grid = b.grid and a.j = b.j group by a.grid, a.i, b.i"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparktally.operators import markers as mk
 from sparktally.operators.sketches import bloom_build, bloom_passing_keys, bloom_semi_join as semi_join
 from sparktally.operators.sketches import fm_distinct
+from sparktally.plans.reference_sql import DISTINCT_POSTS, marked_posts
 from sparktally.sources.feed import distinct_posts, read_post_feed
 from sparktally.sources.places import allowed_keys, read_place_list
 from sparktally.sources.post_csv import read_post_csv_folder, accepted_records, write_post_csv
@@ -114,3 +115,26 @@ def export_allowed_posts_csv(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "allowed_posts_csv")
     write_post_csv(allowed_posts_exact(spark, base).select("location", "post"), folder)
     return accepted_records(read_post_csv_folder(spark, folder)).select("location", "post")
+
+
+# DuckDB reference SQL over the raw tables (registered as views under their names).
+ALLOWED_KEYS_SQL = "select distinct city || ',' || area as location from place_list where area is not null"
+ALLOWED_POSTS_EXACT_SQL = f"""
+select post_id, location, posted_at, post from {DISTINCT_POSTS}
+where location in ({ALLOWED_KEYS_SQL})"""
+REJECTED_LOCATIONS_SQL = f"""
+select location, count(*) as posts from {DISTINCT_POSTS}
+where location is null or location not in ({ALLOWED_KEYS_SQL})
+group by location"""
+DISTINCT_PHRASES_PER_LOCATION_SQL = f"""
+select location, marker, count(*) as posts, count(distinct phrase) as distinct_phrases
+from {marked_posts(f"({ALLOWED_POSTS_EXACT_SQL})", "location")}
+where marker is not null group by location, marker"""
+MARKER_SHARE_BY_LOCATION_SQL = f"""
+select location, count(*) as posts,
+       count(*) filter (where marker = 'MM') as mm, count(*) filter (where marker = 'OH') as oh,
+       count(*) filter (where marker = 'SIGH') as sigh, count(*) filter (where marker = 'UM') as um,
+       count(*) filter (where marker is null) as no_marker
+from {marked_posts(f"({ALLOWED_POSTS_EXACT_SQL})", "location")}
+group by location"""
+EXPORT_ALLOWED_POSTS_CSV_SQL = f"select location, coalesce(post, '') as post from ({ALLOWED_POSTS_EXACT_SQL})"

@@ -58,3 +58,22 @@ def map_reduce_set_difference(spark: SparkSession, base: str, map_tasks: int | N
         "element bigint", key="tag", value="elements", combiner=count_preserving_combiner,
         map_tasks=map_tasks, reduce_tasks=reduce_tasks,
     )
+
+
+# DuckDB reference SQL over the raw tables (registered as views under their names).
+_OCCURRENCES = """(select coalesce(tag = 'R', false) as is_r, unnest(elements) as element from tagged_sets)"""
+SET_DIFFERENCE_SQL = f"""
+select element from {_OCCURRENCES} where element is not null
+group by element having bool_and(is_r)"""
+TAGGED_DIFFERENCE_SQL = f"""
+select element from {_OCCURRENCES} where element is not null
+group by element having count(*) = 1 and bool_and(is_r)"""
+TAGGED_SET_VALIDATION_SQL = """
+select set_id, issue from (
+  select set_id, case
+    when tag is null or tag not in ('R', 'S') then 'bad_tag'
+    when elements is null then 'null_elements'
+    when list_contains(list_transform(elements, lambda x: x is null), true) then 'null_member'
+    when len(list_distinct(elements)) < len(elements) then 'repeated_member'
+  end as issue from tagged_sets)
+where issue is not null"""
