@@ -112,15 +112,18 @@ def merge_posts_table(spark: SparkSession, base: str, batches: int = 4) -> DataF
     return spark.read.schema(POST_FEED_SCHEMA).parquet(target)
 
 
-def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
-    """Running word counts over the feed stream; each post counts once."""
-    folder = run_folder(spark, "word_count_stream")
-    stream = read_feed_table_stream(spark, base).dropDuplicates(["post_id"])
-    counts = wd.word_count(stream.select("post"))
+def running_word_count(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
+    """Keep word counts of the feed ``stream`` (each post once) in state; table in ``folder``/counts."""
+    counts = wd.word_count(stream.dropDuplicates(["post_id"]).select("post"))
     write_running(counts, f"{folder}/counts", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/counts")
 
 
+def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Running word counts over the feed stream; each post counts once."""
+    return running_word_count(spark, read_feed_table_stream(spark, base), run_folder(spark, "word_count_stream"))
+
+
 def stream_hourly_marker_counts(spark: SparkSession, base: str) -> DataFrame:
     """Posts per posting hour and first-marker class; late posts count in their hour."""
     folder = run_folder(spark, "hourly_marker_stream")
@@ -192,11 +195,17 @@ def stream_distinct_phrases_per_marker(spark: SparkSession, base: str) -> DataFr
     trailing zeros per seed) are the streaming state; redeliveries cannot
     raise a maximum, so they need no de-duplication.
     """
-    folder = run_folder(spark, "phrases_per_marker_stream")
     keys = allowed_keys(read_place_list(spark, base))
+    return running_phrase_estimate(
+        spark, read_feed_table_stream(spark, base), keys, run_folder(spark, "phrases_per_marker_stream")
+    )
+
+
+def running_phrase_estimate(spark: SparkSession, stream: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
+    """Per-class phrase estimate over the posts of ``stream`` admitted by the filter over
+    ``keys``; registers live in state, the four-class report in ``folder``/estimate."""
     bits = spark.sparkContext.broadcast(_bloom_bits(spark, keys, BLOOM_BITS))
-    stream = read_feed_table_stream(spark, base).select("location", "post")
-    admitted = bloom_admit(stream, "location", bits)
+    admitted = bloom_admit(stream.select("location", "post"), "location", bits)
     phrases = mk.following_phrase(admitted, keep=())
     registers = fm_registers(phrases, ["marker"], "phrase")
     write_running(registers, f"{folder}/estimate", f"{folder}/checkpoint", _fm_report(["marker"], True))

@@ -37,7 +37,7 @@ PHRASE_CASES = [
     ("x Mmm!!\n y", "MM", "y"),
     ("uh.\n", "SIGH", "null"),
 ]
-NO_MARKER = ["mmmx a b", "uhh a b", "sight a", "m a", "a\tum b", "", "x oh y", "sigh\n\n a"]
+NO_MARKER = ["mmmx a b", "uhh a b", "sight a", "m a", "a\tum b", "", "x\u00a0oh y", "sigh\n\n a"]
 
 
 def test_first_marker_and_phrase(spark):
