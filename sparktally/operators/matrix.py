@@ -26,8 +26,10 @@ def _size(group: int) -> Column:
     """Size ``group`` of the label as a long, or null when it does not fit in 64 bits."""
     digits = F.regexp_extract(F.col("label"), _LABEL, group)
     trimmed = F.regexp_replace(digits, r"\A0+(?=.)", "")
-    fits = (F.length(trimmed) < 19) | ((F.length(trimmed) == 19) & (trimmed <= F.lit(_MAX_LONG)))
-    return F.when(fits, trimmed.cast("bigint"))
+    fits = (F.length(trimmed) > 0) & (
+        (F.length(trimmed) < 19) | ((F.length(trimmed) == 19) & (trimmed <= F.lit(_MAX_LONG)))
+    )
+    return F.when(fits, trimmed.try_cast("bigint"))
 
 
 def classify_entries(entries: DataFrame) -> DataFrame:
