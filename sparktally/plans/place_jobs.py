@@ -43,7 +43,7 @@ def bloom_semi_join(spark: SparkSession, base: str) -> DataFrame:
     """Distinct feed posts whose location passes the allow-list filter."""
     posts = read_post_feed(spark, base).select("post_id", "location")
     kept = semi_join(posts, "location", allow_list_filter(spark, base))
-    return distinct_posts(kept)
+    return distinct_posts(kept).select("post_id", "location")
 
 
 def allowed_feed_posts(spark: SparkSession, base: str, *columns: str) -> DataFrame:
