@@ -62,26 +62,27 @@ def marker_class(token: Column) -> Column:
     return result
 
 
-def marker_parts(text: Column) -> dict[str, Column]:
-    """Columns describing the first marker of ``text``.
-
-    Returns ``marker`` (class name or null), ``pos`` (1-based token index of
-    the marker) and ``phrase`` (up to three following tokens joined by single
-    spaces, or the text ``null`` when the marker ends the post). The post is
-    scanned twice by one cached pattern; only the short marker token is
-    matched again to name its class.
-    """
-    before = F.regexp_extract(text, FIRST_MARKER_PATTERN, 1)
-    token = F.regexp_extract(text, FIRST_MARKER_PATTERN, 2)
-    found = token != F.lit("")
-    pos = (F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) + 1).cast("int")
+def text_before_marker(text: Column) -> Column:
+    """The text before the first marker token (empty when the marker starts the text
+    or when there is none): the one full scan of the text."""
+    return F.regexp_extract(text, FIRST_MARKER_PATTERN, 1)
+
+
+def token_at(text: Column, before: Column) -> Column:
+    """The token that starts right after ``before`` (up to the next space)."""
+    return F.regexp_extract(F.substring(text, F.length(before) + 1, 1 << 30), r"\A[^ ]*", 0)
+
+
+def marker_position(before: Column) -> Column:
+    """1-based token index of the marker: spaces before it, plus one."""
+    return (F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) + 1).cast("int")
+
+
+def following_tokens(text: Column, before: Column, token: Column) -> Column:
+    """Up to three tokens after the marker, joined by single spaces; ``null`` text
+    when the marker is the last token. Empty tokens count."""
     consumed = F.length(before) + F.length(token)
     after = F.substring(text, consumed + 2, 1 << 30)
-    phrase = F.when(consumed >= F.length(text), F.lit(NO_PHRASE)).otherwise(
+    return F.when(consumed >= F.length(text), F.lit(NO_PHRASE)).otherwise(
         F.array_join(F.slice(F.split(after, " ", PHRASE_WIDTH + 1), 1, PHRASE_WIDTH), " ")
     )
-    return {
-        "marker": F.when(found, marker_class(token)),
-        "pos": F.when(found, pos),
-        "phrase": F.when(found, phrase),
-    }

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktally.functions.text import MARKER_CLASSES, marker_parts
+from sparktally.functions.text import (
+    MARKER_CLASSES,
+    following_tokens,
+    marker_class,
+    marker_position,
+    text_before_marker,
+    token_at,
+)
 
 
 def marker_classes(spark) -> DataFrame:
@@ -18,28 +25,55 @@ def marker_classes(spark) -> DataFrame:
     return spark.createDataFrame([(m,) for m in MARKER_CLASSES], "marker string")
 
 
+def _scanned(posts: DataFrame, text: str) -> DataFrame:
+    """``posts`` with ``_before`` (text before the first marker) and ``_token`` (the
+    token after it). Kept as separate projections: Catalyst does not merge a
+    projection into one that would evaluate the expensive scan twice."""
+    keep = [c for c in posts.columns if c not in ("_before", "_token")]
+    scanned = posts.select(*keep, text_before_marker(F.col(text)).alias("_before"))
+    return scanned.select(*keep, "_before", token_at(F.col(text), F.col("_before")).alias("_token"))
+
+
 def with_markers(posts: DataFrame, text: str = "post") -> DataFrame:
     """Add ``marker``, ``pos`` and ``phrase`` columns (null where a post has no marker)."""
-    parts = marker_parts(F.col(text))
-    return posts.withColumns(parts)
+    scanned = _scanned(posts, text)
+    marker = marker_class(F.col("_token"))
+    found = F.col("marker").isNotNull()
+    classed = scanned.select(*posts.columns, "_before", "_token", marker.alias("marker"))
+    return classed.select(
+        *posts.columns, "marker",
+        F.when(found, marker_position(F.col("_before"))).alias("pos"),
+        F.when(found, following_tokens(F.col(text), F.col("_before"), F.col("_token"))).alias("phrase"),
+    )
+
+
+def marked_only(posts: DataFrame, text: str = "post", keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Only posts with a marker: the ``keep`` columns, ``marker``, ``pos`` and ``phrase``.
+
+    The rows without a marker are dropped by a generator rather than a
+    filter: a filter would be pushed below the projections and evaluate the
+    full-text scan a second time.
+    """
+    keep = list(posts.columns) if keep is None else list(keep)
+    scanned = _scanned(posts.select(*dict.fromkeys(keep + [text])), text)
+    marker = marker_class(F.col("_token"))
+    classed = scanned.select(*keep, text, "_before", "_token", marker.alias("_marker"))
+    row = F.struct(
+        F.col("_marker").alias("marker"),
+        marker_position(F.col("_before")).alias("pos"),
+        following_tokens(F.col(text), F.col("_before"), F.col("_token")).alias("phrase"),
+    )
+    return classed.select(*keep, F.inline(F.when(F.col("_marker").isNotNull(), F.array(row))))
 
 
 def first_marker(posts: DataFrame, doc: str = "post_id", text: str = "post") -> DataFrame:
     """Per post with a marker: ``doc``, ``marker``, ``pos``."""
-    return (
-        with_markers(posts.select(doc, text), text)
-        .where(F.col("marker").isNotNull())
-        .select(doc, "marker", "pos")
-    )
+    return marked_only(posts, text, keep=(doc,)).select(doc, "marker", "pos")
 
 
 def following_phrase(posts: DataFrame, text: str = "post", keep: tuple[str, ...] = ("post_id",)) -> DataFrame:
     """Per post with a marker: the ``keep`` columns, ``marker`` and ``phrase``."""
-    return (
-        with_markers(posts.select(*keep, text), text)
-        .where(F.col("marker").isNotNull())
-        .select(*keep, "marker", "phrase")
-    )
+    return marked_only(posts, text, keep=keep).select(*keep, "marker", "phrase")
 
 
 def exact_phrase_counts(phrases: DataFrame, by: tuple[str, ...] = ("marker",)) -> DataFrame:
@@ -72,8 +106,7 @@ def daily_marker_report(posts: DataFrame) -> DataFrame:
     """
     days = posts.select(F.to_date("posted_at").alias("day"))
     counts = (
-        with_markers(posts.select("posted_at", "post"))
-        .where(F.col("marker").isNotNull())
+        marked_only(posts, keep=("posted_at",))
         .groupBy(F.to_date("posted_at").alias("day"), "marker")
         .agg(F.count(F.lit(1)).alias("posts"))
     )

@@ -31,14 +31,17 @@ def read_post_feed(spark: SparkSession, base: str) -> DataFrame:
 def distinct_posts(feed: DataFrame, *columns: str) -> DataFrame:
     """One row per ``post_id``, keeping only ``columns`` (all columns when none).
 
-    Projecting before the de-duplication keeps the shuffle narrow; the
-    partial aggregate collapses copies inside each task before any exchange,
-    so even a post delivered millions of times costs one row per task.
+    Copies of a post are identical, so a distinct over the projected row is
+    one row per ``post_id``. Unlike keeping the first row per id (a sort-based
+    aggregate, since its buffers hold strings), this is a hash aggregate: the
+    partial step collapses copies inside each task before any exchange, so
+    even a post delivered millions of times costs one row per task, and
+    nothing is sorted.
     """
     if columns:
         cols = ["post_id"] + [c for c in columns if c != "post_id"]
         feed = feed.select(*cols)
-    return feed.dropDuplicates(["post_id"])
+    return feed.distinct()
 
 
 def read_distinct_posts(spark: SparkSession, base: str, *columns: str) -> DataFrame:

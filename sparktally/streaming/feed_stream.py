@@ -128,7 +128,7 @@ def stream_hourly_marker_counts(spark: SparkSession, base: str) -> DataFrame:
     """Posts per posting hour and first-marker class; late posts count in their hour."""
     folder = run_folder(spark, "hourly_marker_stream")
     stream = read_feed_table_stream(spark, base).dropDuplicates(["post_id"])
-    marked = mk.with_markers(stream.select("posted_at", "post")).where(F.col("marker").isNotNull())
+    marked = mk.marked_only(stream.select("posted_at", "post"), keep=("posted_at",))
     counts = marked.groupBy(F.window("posted_at", "1 hour"), "marker").agg(F.count(F.lit(1)).alias("posts"))
     finish = lambda df: df.select(F.col("window.start").alias("window_start"), "marker", "posts")
     write_running(counts, f"{folder}/counts", f"{folder}/checkpoint", finish)
