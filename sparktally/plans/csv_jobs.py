@@ -29,19 +29,24 @@ def parsed_post_csv(spark: SparkSession, base: str) -> DataFrame:
     return parse_post_lines(read_post_lines(spark, base))
 
 
-def read_post_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Parse the raw lines into records; rejected records go to a quarantine table.
+def saved_post_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Parse the raw lines once and save every record in the shared folder, accepted
+    and quarantined side by side (partitioned by ``outcome``); return the saved table.
 
-    Records are parsed once and saved in the shared folder (accepted and
-    rejected side by side, as one table partitioned by outcome); the
-    accepted part is returned.
+    Jobs that use the records twice read this table instead of parsing again.
     """
     folder = run_folder(spark, "post_csv")
     parsed = parsed_post_csv(spark, base).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
     )
     parsed.write.partitionBy("outcome").parquet(folder)
-    saved = spark.read.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def read_post_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Parse the raw lines into records; rejected records go to a quarantine table.
+    Returns the accepted records of the saved table."""
+    saved = saved_post_csv(spark, base)
     return accepted_records(saved.where(F.col("outcome") == "accepted"))
 
 
@@ -71,7 +76,10 @@ def distinct_phrases_per_marker(spark: SparkSession, base: str) -> DataFrame:
     """Flajolet-Martin distinct phrases per class over CSV posts that pass the
     allow-list Bloom filter; all four classes, 0 where a class has no phrase."""
     keys = allowed_keys(read_place_list(spark, base))
-    admitted = bloom_semi_join(csv_posts(spark, base), "location", bloom_build(keys, "location"))
+    # The records feed both the probe of their distinct locations and the
+    # semi-join, so they are parsed once into a saved table.
+    records = read_post_csv(spark, base)
+    admitted = bloom_semi_join(records, "location", bloom_build(keys, "location"))
     phrases = mk.following_phrase(admitted, keep=())
     estimate = fm_distinct(phrases, ["marker"], "phrase", "distinct_phrases")
     return mk.zero_fill(estimate, mk.marker_classes(spark), "marker", ["distinct_phrases"])

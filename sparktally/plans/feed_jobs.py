@@ -16,6 +16,7 @@ from sparktally.operators.cooccurrence import cooccurrence
 from sparktally.operators.sketches import fm_distinct
 from sparktally.plans.reference_sql import DISTINCT_POSTS, POST_WORDS as DISTINCT_POSTS_WORDS, marked_posts
 from sparktally.sources.feed import read_distinct_posts, read_post_feed
+from sparktally.storage import shared_folder
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
@@ -95,7 +96,9 @@ def fm_distinct_estimate(spark: SparkSession, base: str) -> DataFrame:
 
 def fm_estimate_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Per class: exact distinct phrases, the Flajolet-Martin estimate and their ratio."""
-    phrases = following_phrase(spark, base)
+    shared_folder(spark)
+    # Both counts read the phrases: they are computed once and checkpointed.
+    phrases = following_phrase(spark, base).checkpoint(eager=True)
     exact = phrases.groupBy("marker").agg(F.count_distinct("phrase").alias("exact_distinct"))
     estimate = fm_distinct(phrases, ["marker"], "phrase", "fm_estimate")
     return exact.join(estimate, "marker").select(

@@ -13,13 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sparktally.functions.text import WHITESPACE_RUN
-from sparktally.operators.mapreduce import (
-    flat_map,
-    map_reduce,
-    reduce_groups,
-    sum_combiner,
-    sum_reducer,
-)
+from sparktally.operators.mapreduce import flat_map, map_reduce, sum_combiner, sum_reducer
 from sparktally.sources.feed import read_distinct_posts, read_post_feed
 
 # The same 29 white-space characters as the JVM word split, for Python mappers.
@@ -60,17 +54,29 @@ def user_flat_map(spark: SparkSession, base: str) -> DataFrame:
     return flat_map(posts, emit_word_ones, T.StringType(), T.LongType(), key="post_id", value="post")
 
 
-def _count_deliveries(post_id, copies):
-    """Reducer: the number of rows of a post, or no row for a post delivered once."""
-    n = sum(1 for _ in copies)
+def _one_per_row(post_id, received_at):
+    """Mapper: one delivery per feed row."""
+    return [(post_id, 1)]
+
+
+def _redelivered(post_id, counts):
+    """Reducer: the number of deliveries of a post, or no row for a post delivered once."""
+    n = sum(counts)
     return (post_id, n) if n > 1 else None
 
 
 def user_grouped_reduce(spark: SparkSession, base: str) -> DataFrame:
     """A user reducer over the raw feed keyed by ``post_id``: each redelivered post with
-    its number of deliveries; posts delivered once give no row."""
-    feed = read_post_feed(spark, base).selectExpr("post_id as key", "received_at as value")
-    return reduce_groups(feed, _count_deliveries, "post_id bigint, deliveries bigint")
+    its number of deliveries; posts delivered once give no row.
+
+    The combiner adds deliveries inside each map task, so a post delivered
+    millions of times reaches its reducer as one partial count per task.
+    """
+    feed = read_post_feed(spark, base).select("post_id", "received_at")
+    return map_reduce(
+        feed, _one_per_row, _redelivered, T.LongType(), T.LongType(), "post_id bigint, deliveries bigint",
+        key="post_id", value="received_at", combiner=sum_combiner,
+    )
 
 
 def user_map_reduce(spark: SparkSession, base: str, map_tasks: int | None = 5,
