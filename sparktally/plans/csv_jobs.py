@@ -61,14 +61,15 @@ def csv_posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def word_count_csv_posts(spark: SparkSession, base: str) -> DataFrame:
-    """Word frequencies over the posts of the dropped CSV files; every record counts."""
-    return wd.word_count(csv_posts(spark, base))
+    """Word frequencies over the posts of the dropped CSV files; every record counts.
+    Malformed records are quarantined in the saved parse."""
+    return wd.word_count(read_post_csv(spark, base))
 
 
 def allowed_csv_phrases(spark: SparkSession, base: str) -> DataFrame:
     """Phrases of CSV records whose location equals an allowed key exactly."""
     keys = allowed_keys(read_place_list(spark, base))
-    admitted = csv_posts(spark, base).join(keys, "location", "left_semi")
+    admitted = read_post_csv(spark, base).join(keys, "location", "left_semi")
     return mk.following_phrase(admitted, keep=())
 
 

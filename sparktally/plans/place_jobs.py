@@ -16,16 +16,29 @@ from sparktally.operators.sketches import bloom_build, bloom_passing_keys, bloom
 from sparktally.operators.sketches import fm_distinct
 from sparktally.plans.reference_sql import DISTINCT_POSTS, marked_posts
 from sparktally.sources.feed import distinct_posts, read_post_feed
-from sparktally.sources.places import allowed_keys, read_place_list
+from sparktally.sources.places import allowed_keys, place_rejects, read_place_list
 from sparktally.sources.post_csv import read_post_csv_folder, accepted_records, write_post_csv
 from sparktally.storage import run_folder
 
 
 def read_place_keys(spark: SparkSession, base: str) -> DataFrame:
-    """The allow-list: one row per distinct ``city,area`` key."""
+    """The allow-list: one row per distinct ``city,area`` key (lazy)."""
     return allowed_keys(read_place_list(spark, base))
 
 
+def read_place_list_checked(spark: SparkSession, base: str) -> DataFrame:
+    """Build the allow-list, quarantining place rows that lack an area.
+
+    Both go to a new folder in the shared folder: ``quarantine`` (rows with
+    their reason) and ``keys``; the saved keys are returned.
+    """
+    folder = run_folder(spark, "place_list")
+    places = read_place_list(spark, base)
+    place_rejects(places).write.parquet(f"{folder}/quarantine")
+    allowed_keys(places).write.parquet(f"{folder}/keys")
+    return spark.read.parquet(f"{folder}/keys")
+
+
 def allow_list_filter(spark: SparkSession, base: str) -> DataFrame:
     """The 500,000-bit, 12-hash filter over the allow-list keys, as its set positions (lazy)."""
     return bloom_build(read_place_keys(spark, base), "location")
