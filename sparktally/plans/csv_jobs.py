@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import markers as mk
 from sparktally.operators import words as wd
-from sparktally.operators.sketches import bloom_build, bloom_semi_join, fm_distinct
+from sparktally.plans.pipelines import distinct_phrases
 from sparktally.sources.places import allowed_keys, read_place_list
 from sparktally.sources.post_csv import (
     accepted_records,
@@ -80,10 +80,7 @@ def distinct_phrases_per_marker(spark: SparkSession, base: str) -> DataFrame:
     # The records feed both the probe of their distinct locations and the
     # semi-join, so they are parsed once into a saved table.
     records = read_post_csv(spark, base)
-    admitted = bloom_semi_join(records, "location", bloom_build(keys, "location"))
-    phrases = mk.following_phrase(admitted, keep=())
-    estimate = fm_distinct(phrases, ["marker"], "phrase", "distinct_phrases")
-    return mk.zero_fill(estimate, mk.marker_classes(spark), "marker", ["distinct_phrases"])
+    return distinct_phrases(records, keys, membership="bloom", method="fm")
 
 
 def distinct_phrases_per_marker_exact(spark: SparkSession, base: str) -> DataFrame:
@@ -96,12 +93,9 @@ def distinct_phrases_per_marker_exact(spark: SparkSession, base: str) -> DataFra
 def approx_distinct_phrases_per_marker(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct phrases per class with HyperLogLog++ (1% relative standard
     deviation): fixed-size sketches merged map-side, all four classes reported."""
-    phrases = allowed_csv_phrases(spark, base)
-    estimate = phrases.groupBy("marker").agg(
-        F.approx_count_distinct("phrase", rsd=0.01).cast("double").alias("approx_distinct")
-    )
-    filled = mk.marker_classes(spark).join(estimate, "marker", "left")
-    return filled.select("marker", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))
+    keys = allowed_keys(read_place_list(spark, base))
+    estimate = distinct_phrases(read_post_csv(spark, base), keys, membership="exact", method="hll")
+    return estimate.withColumnRenamed("distinct_phrases", "approx_distinct")
 
 
 def top_phrases_per_marker(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparktally.functions.murmur import floor_mod, murmur3_32
 from sparktally.functions.text import MARKER_CLASSES
