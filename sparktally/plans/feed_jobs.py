@@ -89,6 +89,27 @@ def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def late_arrival_report(spark: SparkSession, base: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC posting day: distinct posts, posts whose first delivery came more than
+    ``late_after_seconds`` after posting, and the largest delay in seconds.
+
+    Sizing a stream's watermark needs exactly this: how late do posts come?
+    Each post counts once, at its first delivery.
+    """
+    feed = read_post_feed(spark, base).select("post_id", "posted_at", "received_at")
+    first = feed.groupBy("post_id").agg(F.min("posted_at").alias("posted_at"), F.min("received_at").alias("received_at"))
+    delay = (F.unix_micros("received_at") - F.unix_micros("posted_at")) / F.lit(1_000_000.0)
+    return (
+        first.select(F.to_date("posted_at").alias("day"), delay.alias("_delay"))
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count(F.when(F.col("_delay") > late_after_seconds, 1)).alias("late_posts"),
+            F.max("_delay").alias("max_delay_seconds"),
+        )
+    )
+
+
 def fm_distinct_estimate(spark: SparkSession, base: str) -> DataFrame:
     """Flajolet-Martin estimate (225 seeds) of distinct phrases per class, all posts."""
     return fm_distinct(following_phrase(spark, base), ["marker"], "phrase", "distinct_phrases")
@@ -169,4 +190,11 @@ with t as (select post_id, word, count(*) as c from {DISTINCT_POSTS_WORDS} group
 select a.word as w1, b.word as w2, sum(a.c * b.c) as weight, count(*) as posts
 from t a join t b on a.post_id = b.post_id and a.word < b.word
 group by a.word, b.word"""
+LATE_ARRIVAL_REPORT_SQL = """
+select cast(posted_at at time zone 'UTC' as date) as day, count(*) as posts,
+       count(*) filter (where delay > 3600) as late_posts, max(delay) as max_delay_seconds
+from (select min(posted_at) as posted_at,
+             (epoch_us(min(received_at)) - epoch_us(min(posted_at))) / 1000000.0 as delay
+      from post_feed group by post_id)
+group by 1"""
 DISTINCT_POSTS_SQL = f"select post_id, posted_at, received_at, location, lang, post from {DISTINCT_POSTS}"
