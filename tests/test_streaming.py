@@ -86,3 +86,17 @@ def test_csv_drop_folder_takes_each_file_once(spark, odd, tmp_path):
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
     quarantined = spark.read.parquet(f"{out}/quarantine").select("source_file", "line_no", "lines", "reason")
     assert sorted(map(tuple, quarantined.collect())) == sorted(map(tuple, csv_jobs.post_csv_rejects(spark, odd).collect()))
+
+
+def test_merging_a_batch_again_changes_nothing(spark, small, tmp_path):
+    target = str(tmp_path / "posts")
+    feed = feed_stream.read_post_feed(spark, small)
+    half = feed.where("received_at < '2026-02-01'")
+    feed_stream.create_posts_table(spark, target)
+    feed_stream.merge_batch(spark, half, target)
+    first = sorted(spark.read.parquet(target).collect())
+    feed_stream.merge_batch(spark, half, target)
+    assert sorted(spark.read.parquet(target).collect()) == first
+    feed_stream.merge_batch(spark, feed, target)
+    expected = feed_jobs.read_distinct_posts(spark, small)
+    assert sorted(spark.read.parquet(target).collect()) == sorted(expected.collect())
