@@ -7,7 +7,7 @@ import pytest
 
 from sparktally.plans import csv_jobs
 from sparktally.sources.post_csv import parse_post_lines, read_csv_folder_lines, write_post_csv
-from tests.csv_reference import parse_file
+from tests.csv_sequential import parse_file
 
 # Made-up file content exercising every quoting rule.
 HAND_FILE = [

@@ -10,7 +10,7 @@ from sparktally.plans import csv_jobs, feed_jobs, place_jobs
 from tests.test_murmur import scalar_murmur3
 
 
-def fm_reference(values) -> int:
+def fm_brute_force(values) -> int:
     """Flajolet-Martin over 225 seeds, nine means of 25, floor of 2 to the median."""
     registers = [0] * 225
     for value in set(values):
@@ -23,10 +23,10 @@ def fm_reference(values) -> int:
     return int(np.power(2, np.median(means)))
 
 
-def test_fm_matches_reference_per_class(spark, small):
+def test_fm_matches_brute_force_per_class(spark, small):
     phrases = feed_jobs.following_phrase(spark, small).toPandas()
     got = {r.marker: r.distinct_phrases for r in feed_jobs.fm_distinct_estimate(spark, small).collect()}
-    expected = {m: fm_reference(g.phrase) for m, g in phrases.groupby("marker")}
+    expected = {m: fm_brute_force(g.phrase) for m, g in phrases.groupby("marker")}
     assert got == expected
 
 
@@ -34,7 +34,7 @@ def test_fm_ignores_repeats_and_keeps_single_value_groups(spark):
     rows = [("a", "x")] * 50 + [("a", "y"), ("b", "only")]
     df = spark.createDataFrame(rows, "k string, v string").repartition(3)
     got = {r.k: r.n for r in fm_distinct(df, ["k"], "v", "n").collect()}
-    assert got == {"a": fm_reference(["x", "y"]), "b": fm_reference(["only"])}
+    assert got == {"a": fm_brute_force(["x", "y"]), "b": fm_brute_force(["only"])}
 
 
 def test_bloom_has_every_key_position_and_no_false_negatives(spark, small):
@@ -72,7 +72,7 @@ def test_approximate_distinct_within_five_percent(spark, medium):
         assert abs(approx[marker] - d) <= 0.05 * d
 
 
-def test_fm_words_by_lang_matches_reference(spark, small):
+def test_fm_words_by_lang_matches_brute_force(spark, small):
     import re
     from sparktally.functions.text import WHITESPACE_RUN
 
@@ -82,6 +82,6 @@ def test_fm_words_by_lang_matches_reference(spark, small):
     for lang, group in feed.groupby("lang", dropna=False):
         words = [w for p in group.post.dropna() for w in split.split(p.lower()) if w]
         if words:
-            expected[None if pd.isna(lang) else lang] = fm_reference(words)
+            expected[None if pd.isna(lang) else lang] = fm_brute_force(words)
     got = {r.lang: r.distinct_words for r in feed_jobs.fm_distinct_words_by_lang(spark, small).collect()}
     assert got == expected
