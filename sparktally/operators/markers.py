@@ -18,6 +18,7 @@ from sparktally.functions.text import (
     text_before_marker,
     token_at,
 )
+from sparktally.functions.time import utc_day
 
 
 def marker_classes(spark) -> DataFrame:
@@ -96,23 +97,25 @@ def zero_fill(report: DataFrame, groups: DataFrame, key: str, fill_columns: list
     )
 
 
-def daily_marker_report(posts: DataFrame) -> DataFrame:
+def daily_marker_report(posts: DataFrame, calendar_source: DataFrame | None = None) -> DataFrame:
     """For every day from the first to the last ``posted_at`` day and each class, the posts
     whose first marker has that class (0 when none).
 
     Counts are aggregated first (days x 4 rows); the calendar is a range of
-    dates generated from the min and max, so the report is zero-filled
-    without touching the posts again.
+    dates between the minimum and maximum ``posted_at`` of ``calendar_source``
+    (``posts`` when not given), so the report is zero-filled with no further
+    pass over the posts. Copies of a post do not change the bounds, so the
+    raw feed can serve as the source and skip a second de-duplication.
     """
-    days = posts.select(F.to_date("posted_at").alias("day"))
+    source = posts if calendar_source is None else calendar_source
     counts = (
         marked_only(posts, keep=("posted_at",))
-        .groupBy(F.to_date("posted_at").alias("day"), "marker")
+        .groupBy(utc_day(F.col("posted_at")).alias("day"), "marker")
         .agg(F.count(F.lit(1)).alias("posts"))
     )
-    calendar = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("day")
-    )
+    calendar = source.agg(
+        utc_day(F.min("posted_at")).alias("lo"), utc_day(F.max("posted_at")).alias("hi")
+    ).select(F.explode(F.sequence("lo", "hi")).alias("day"))
     grid = calendar.select("day", F.explode(F.array(*[F.lit(m) for m in MARKER_CLASSES])).alias("marker"))
     return grid.join(counts, ["day", "marker"], "left").select(
         "day", "marker", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparktally.functions.time import utc_day
 from sparktally.operators import markers as mk
 from sparktally.operators import words as wd
 from sparktally.operators.cooccurrence import cooccurrence
@@ -76,7 +77,10 @@ def exact_phrase_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_marker_report(spark: SparkSession, base: str) -> DataFrame:
     """Zero-filled posts per posting day and first-marker class."""
-    return mk.daily_marker_report(read_distinct_posts(spark, base, "posted_at", "post"))
+    return mk.daily_marker_report(
+        read_distinct_posts(spark, base, "posted_at", "post"),
+        calendar_source=read_post_feed(spark, base).select("posted_at"),
+    )
 
 
 def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
@@ -100,7 +104,7 @@ def late_arrival_report(spark: SparkSession, base: str, late_after_seconds: int
     first = feed.groupBy("post_id").agg(F.min("posted_at").alias("posted_at"), F.min("received_at").alias("received_at"))
     delay = (F.unix_micros("received_at") - F.unix_micros("posted_at")) / F.lit(1_000_000.0)
     return (
-        first.select(F.to_date("posted_at").alias("day"), delay.alias("_delay"))
+        first.select(utc_day(F.col("posted_at")).alias("day"), delay.alias("_delay"))
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("posts"),

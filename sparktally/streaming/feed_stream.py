@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.murmur import floor_mod, murmur3_32
 from sparktally.functions.text import MARKER_CLASSES
+from sparktally.functions.time import utc_day
 from sparktally.operators import markers as mk
 from sparktally.operators import words as wd
 from sparktally.operators.sketches import BLOOM_BITS, BLOOM_HASHES, bloom_build, fm_estimate, fm_registers
@@ -215,7 +216,7 @@ def stream_daily_distinct_phrases(spark: SparkSession, base: str) -> DataFrame:
     """Daily Flajolet-Martin estimate of distinct phrases per class, late posts in their day."""
     folder = run_folder(spark, "daily_phrases_stream")
     stream = read_feed_table_stream(spark, base).select(
-        F.to_date("posted_at").alias("day"), "post"
+        utc_day(F.col("posted_at")).alias("day"), "post"
     )
     phrases = mk.following_phrase(stream, keep=("day",))
     registers = fm_registers(phrases, ["day", "marker"], "phrase")

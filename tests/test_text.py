@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from sparktally.operators import markers as mk
@@ -61,3 +63,22 @@ def test_daily_report_zero_fills_every_day_and_class(spark):
     rows = mk.daily_marker_report(posts).collect()
     assert len(rows) == 12
     assert sum(r.posts for r in rows) == 2
+
+
+def test_days_are_utc_whatever_the_session_zone(spark):
+    posts = spark.createDataFrame(
+        [(1, "2026-01-01 23:30:00", "oh x"), (2, "2026-01-02 00:30:00", "mm")],
+        "post_id bigint, posted_at string, post string",
+    ).withColumn("posted_at", F.to_utc_timestamp(F.to_timestamp("posted_at"), "UTC"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc_rows = sorted(tuple(r) for r in mk.daily_marker_report(posts).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other_rows = sorted(tuple(r) for r in mk.daily_marker_report(posts).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc_rows == other_rows
+    assert [r for r in utc_rows if r[2]] == [
+        (datetime.date(2026, 1, 1), "OH", 1), (datetime.date(2026, 1, 2), "MM", 1)
+    ]
