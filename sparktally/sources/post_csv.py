@@ -13,7 +13,9 @@ fresh start, does it leave a field open, and from inside an open field,
 does it leave one open? Composing those two-state transitions along each
 file is a prefix scan, done with window functions: the state entering a
 line is set by the last line whose effect does not depend on its input,
-flipped once for every state-inverting line since. Lines are then grouped
+flipped once for every state-inverting line since. The scan runs in two
+levels (within chunks of a file, then over the chunks of each file), so a
+single huge file is still spread over many tasks. Lines are then grouped
 into records, and each record's text is validated and split by a pattern.
 """
 
@@ -36,6 +38,8 @@ POST_LINES_SCHEMA = T.StructType(
 )
 
 HEADER = "location,post"
+# Lines per chunk of a file in the two-level scan (bounds the rows one window task sees).
+CHUNK_LINES = 4096
 
 # Building blocks of the CSV grammar (Java regex; possessive quantifiers keep
 # the scan deterministic: a doubled quote is always read as one literal quote).
@@ -69,58 +73,94 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def line_states(lines: DataFrame) -> DataFrame:
-    """Each line with ``in_quote``: whether it starts inside an open quoted field."""
+def _transitions(lines: DataFrame) -> DataFrame:
+    """Each line's effect on the quote state: ``_t0`` / ``_t1`` is 1 when the line
+    leaves a quoted field open after starting fresh / inside an open field."""
     after_fresh = F.col("line").rlike(OPEN_AT_END).cast("int")
     after_open = (F.col("line").rlike(STILL_OPEN) | F.col("line").rlike(REOPENED)).cast("int")
-    by_file = Window.partitionBy("source_file").orderBy("line_no")
-    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    typed = lines.select(
-        "source_file", "line_no", "line",
-        after_fresh.alias("_t0"), after_open.alias("_t1"),
-    ).withColumns(
-        {
-            "_fixed": F.col("_t0") == F.col("_t1"),
-            "_flip": (F.col("_t0") == 1) & (F.col("_t1") == 0),
-        }
+    return lines.select(
+        "source_file", "line_no", "line", after_fresh.alias("_t0"), after_open.alias("_t1"),
     )
-    scanned = typed.withColumns(
-        {
-            "_seg": F.coalesce(F.sum(F.col("_fixed").cast("int")).over(before), F.lit(0)),
-            "_base": F.coalesce(
-                F.last(F.when(F.col("_fixed"), F.col("_t0")), ignorenulls=True).over(before), F.lit(0)
-            ),
-        }
+
+
+def _prefix_state(part: list[str], order: str, t0: str, t1: str, start: Column) -> dict[str, Column]:
+    """State entering each row of a run of two-state transitions, given the ``start``
+    state of the run: the last row whose effect does not depend on its input sets
+    the state, and every state-inverting row since flips it."""
+    before = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    fixed = F.col(t0) == F.col(t1)
+    flip = (F.col(t0) == 1) & (F.col(t1) == 0)
+    return {
+        "_seg": F.coalesce(F.sum(fixed.cast("int")).over(before), F.lit(0)),
+        "_base": F.coalesce(F.last(F.when(fixed, F.col(t0)), ignorenulls=True).over(before), start),
+        "_flip": flip.cast("int"),
+    }
+
+
+def _apply_prefix(df: DataFrame, part: list[str], order: str, out: str) -> DataFrame:
+    in_seg = Window.partitionBy(*part, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.coalesce(F.sum("_flip").over(in_seg), F.lit(0))
+    return df.withColumn(out, ((F.col("_base") + flips) % 2).cast("int")).drop("_seg", "_base", "_flip")
+
+
+def line_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Each line with ``in_quote``: whether it starts inside an open quoted field.
+
+    Two-level scan. Lines are cut into chunks of ``chunk_lines`` consecutive
+    line numbers of a file. Each chunk's combined transition is composed by
+    folding its (bounded) sorted lines; a scan over the chunk table of each
+    file (one row per chunk) gives the state entering every chunk; a scan
+    within each chunk then gives every line's state. No task ever holds more
+    than one chunk of a file, however large the file.
+    """
+    typed = _transitions(lines).withColumn("_chunk", F.floor((F.col("line_no") - 1) / chunk_lines))
+    chunk_key = ["source_file", "_chunk"]
+    fold = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("line_no", "_t0", "_t1"))),
+        F.struct(F.lit(0).alias("a"), F.lit(1).alias("b")),
+        lambda acc, x: F.struct(
+            F.when(acc["a"] == 0, x["_t0"]).otherwise(x["_t1"]).alias("a"),
+            F.when(acc["b"] == 0, x["_t0"]).otherwise(x["_t1"]).alias("b"),
+        ),
     )
-    in_seg = Window.partitionBy("source_file", "_seg").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1
+    chunks = typed.groupBy(*chunk_key).agg(fold.alias("_f")).select(
+        *chunk_key, F.col("_f.a").alias("_c0"), F.col("_f.b").alias("_c1")
     )
-    flips = F.coalesce(F.sum(F.col("_flip").cast("int")).over(in_seg), F.lit(0))
-    return scanned.select(
-        "source_file", "line_no", "line",
-        ((F.col("_base") + flips) % 2 == 1).alias("in_quote"),
+    chunks = chunks.withColumns(_prefix_state(["source_file"], "_chunk", "_c0", "_c1", F.lit(0)))
+    entering = _apply_prefix(chunks, ["source_file"], "_chunk", "_chunk_in").select(*chunk_key, "_chunk_in")
+    joined = typed.join(entering, chunk_key)
+    scanned = joined.withColumns(
+        _prefix_state(chunk_key, "line_no", "_t0", "_t1", F.col("_chunk_in"))
     )
+    states = _apply_prefix(scanned, chunk_key, "line_no", "_state")
+    return states.select("source_file", "line_no", "line", "_chunk", (F.col("_state") == 1).alias("in_quote"))
 
 
-def parse_post_lines(lines: DataFrame) -> DataFrame:
+def parse_post_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Every record of the line table, accepted or not.
 
     Columns: ``source_file``, ``line_no`` (its first line), ``lines`` (how
     many physical lines it took), ``location``, ``post`` and ``reason``
     (null for an accepted record, else ``bad_quote``, ``open_quote`` or
     ``too_few_fields``). Skipped empty and header lines give no row.
+    A line belongs to the last record start at or before it; that too is
+    found chunk by chunk, with the last start of earlier chunks carried over.
     """
-    states = line_states(lines)
+    states = line_states(lines, chunk_lines)
     skipped = ~F.col("in_quote") & (
         (F.col("line") == "") | ((F.col("line_no") == 1) & (F.col("line") == HEADER))
     )
     starts = ~F.col("in_quote") & ~skipped
-    upto = Window.partitionBy("source_file").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    owned = states.where(~skipped).withColumn(
-        "_rec", F.last(F.when(starts, F.col("line_no")), ignorenulls=True).over(upto)
+    owned = states.where(~skipped).withColumn("_start", F.when(starts, F.col("line_no")))
+    chunk_key = ["source_file", "_chunk"]
+    upto = Window.partitionBy(*chunk_key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("source_file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        owned.groupBy(*chunk_key).agg(F.max("_start").alias("_last"))
+        .select(*chunk_key, F.max("_last").over(earlier).alias("_carry"))
     )
+    owned = owned.withColumn("_local", F.last("_start", ignorenulls=True).over(upto))
+    owned = owned.join(carried, chunk_key).withColumn("_rec", F.coalesce("_local", "_carry"))
     records = owned.groupBy("source_file", "_rec").agg(
         F.count(F.lit(1)).alias("lines"),
         F.array_join(

@@ -37,24 +37,35 @@ def _expected(files: dict[str, list[str]]):
     return records, rejects
 
 
-def _parse(spark, files: dict[str, list[str]]):
+def _parse(spark, files: dict[str, list[str]], chunk_lines: int = 4096):
     rows = [(k, name, no, line) for k, (name, content) in enumerate(files.items())
             for no, line in enumerate(content, start=1)]
     lines = spark.createDataFrame(rows, "line_id bigint, source_file string, line_no bigint, line string")
-    parsed = parse_post_lines(lines).collect()
+    parsed = parse_post_lines(lines, chunk_lines).collect()
     records = {(r.source_file, r.line_no, r.location, r.post) for r in parsed if r.reason is None}
     rejects = {(r.source_file, r.line_no, r.lines, r.reason) for r in parsed if r.reason is not None}
     return records, rejects
 
 
-def test_hand_made_file(spark):
+@pytest.mark.parametrize("chunk_lines", [1, 2, 3, 4096])
+def test_hand_made_file(spark, chunk_lines):
     files = {"f1.csv": HAND_FILE, "f2.csv": ['"x, y",z', '"open']}
-    assert _parse(spark, files) == _expected(files)
+    assert _parse(spark, files, chunk_lines) == _expected(files)
     records, rejects = _parse(spark, files)
     assert ("f1.csv", 5, "Lima, PE", 'spans\ntwo lines\n and "three"') in records
     assert {r[3] for r in rejects} == {"bad_quote", "too_few_fields", "open_quote"}
 
 
+def test_small_chunks_match_sequential_parser(spark, odd):
+    table = pd.read_parquet(f"{odd}/post_lines.parquet").sort_values(["source_file", "line_no"])
+    files = {name: list(g.line) for name, g in table.groupby("source_file")}
+    lines = spark.read.parquet(f"{odd}/post_lines.parquet")
+    parsed = parse_post_lines(lines, chunk_lines=7).collect()
+    records = {(r.source_file, r.line_no, r.location, r.post) for r in parsed if r.reason is None}
+    rejects = {(r.source_file, r.line_no, r.lines, r.reason) for r in parsed if r.reason is not None}
+    assert (records, rejects) == _expected(files)
+
+
 @pytest.mark.parametrize("folder", ["odd", "small"])
 def test_matches_sequential_parser(spark, request, folder):
     base = request.getfixturevalue(folder)
