@@ -159,7 +159,16 @@ def fm_estimate(registers: DataFrame, by: list[str], out: str = "distinct_phrase
 
 
 def fm_distinct(df: DataFrame, by: list[str], value: str, out: str = "distinct_phrases",
-                groups: int = FM_GROUPS, group_size: int = FM_GROUP_SIZE) -> DataFrame:
-    """Flajolet-Martin distinct-count estimate of ``value`` per group of ``by``."""
+                groups: int = FM_GROUPS, group_size: int = FM_GROUP_SIZE,
+                distinct_first: bool = False) -> DataFrame:
+    """Flajolet-Martin distinct-count estimate of ``value`` per group of ``by``.
+
+    With ``distinct_first``, repeated (group, value) pairs are removed by a
+    hash aggregate before hashing: worth its shuffle when values repeat a lot
+    (words), since only distinct values then reach Python; mostly-unique
+    values (phrases) skip it.
+    """
+    if distinct_first:
+        df = df.select(*by, value).distinct()
     regs = fm_registers(df, by, value, groups, group_size)
     return fm_estimate(regs, by, out, groups, group_size)

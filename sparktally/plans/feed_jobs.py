@@ -137,7 +137,7 @@ def fm_estimate_accuracy(spark: SparkSession, base: str) -> DataFrame:
 def fm_distinct_words_by_lang(spark: SparkSession, base: str) -> DataFrame:
     """Flajolet-Martin estimate of the vocabulary size per declared language."""
     occurrences = wd.word_occurrences(read_distinct_posts(spark, base, "lang", "post"), keep=("lang",))
-    return fm_distinct(occurrences, ["lang"], "word", "distinct_words")
+    return fm_distinct(occurrences, ["lang"], "word", "distinct_words", distinct_first=True)
 
 
 def word_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
