@@ -79,10 +79,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Upsert ``batch`` into the parquet table ``target`` keyed by ``post_id``.
 
     New post_ids are appended; present ones are left as they are (their
-    copies are identical), so merging a batch again adds nothing.
+    copies are identical, so a distinct over whole rows keeps one of each),
+    and merging a batch again adds nothing.
     """
     existing = spark.read.schema(POST_FEED_SCHEMA).parquet(target).select("post_id")
-    fresh = batch.dropDuplicates(["post_id"]).join(existing, "post_id", "left_anti")
+    fresh = batch.select(*POST_FEED_SCHEMA.fieldNames()).distinct().join(existing, "post_id", "left_anti")
     fresh.select(*POST_FEED_SCHEMA.fieldNames()).write.mode("append").parquet(target)
 
 
