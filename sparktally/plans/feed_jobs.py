@@ -194,6 +194,10 @@ with t as (select post_id, word, count(*) as c from {DISTINCT_POSTS_WORDS} group
 select a.word as w1, b.word as w2, sum(a.c * b.c) as weight, count(*) as posts
 from t a join t b on a.post_id = b.post_id and a.word < b.word
 group by a.word, b.word"""
+HOURLY_MARKER_COUNTS_SQL = f"""
+select date_trunc('hour', posted_at) as window_start, marker, count(*) as posts
+from {marked_posts(DISTINCT_POSTS, 'posted_at')}
+where marker is not null group by 1, 2"""
 LATE_ARRIVAL_REPORT_SQL = """
 select cast(posted_at at time zone 'UTC' as date) as day, count(*) as posts,
        count(*) filter (where delay > 3600) as late_posts, max(delay) as max_delay_seconds
