@@ -85,3 +85,47 @@ def test_fm_words_by_lang_matches_brute_force(spark, small):
             expected[None if pd.isna(lang) else lang] = fm_brute_force(words)
     got = {r.lang: r.distinct_words for r in feed_jobs.fm_distinct_words_by_lang(spark, small).collect()}
     assert got == expected
+
+
+def _marker_and_phrase(post):
+    """Brute-force first marker and phrase of a post, token by token."""
+    import re
+
+    tests = [("MM", r"mm+[.,!?]*\n?\Z"), ("OH", r"[oa]h"), ("SIGH", r"(?:ugh|(?:sigh(?:ed|ing|s)?|uh)[.,!?]*\n?\Z)"),
+             ("UM", r"(?:um|(?:hm+|huh)[.,!?]*\n?\Z)")]
+    tokens = post.split(" ")
+    for i, token in enumerate(tokens):
+        for name, pattern in tests:
+            if re.match(pattern, token, re.I):
+                rest = tokens[i + 1:i + 4]
+                return name, " ".join(rest) if rest else "null"
+    return None
+
+
+def test_fm_per_location_and_per_day_match_brute_force(spark, small):
+    feed = pd.read_parquet(f"{small}/post_feed.parquet").drop_duplicates("post_id")
+    places = pd.read_parquet(f"{small}/place_list.parquet").dropna(subset=["area"])
+    keys = set(places.city + "," + places.area)
+    by_location, by_day = {}, {}
+    for location, posted_at, post in zip(feed.location, feed.posted_at, feed.post):
+        found = _marker_and_phrase(post) if post is not None else None
+        if not found:
+            continue
+        by_day.setdefault((posted_at.date(), found[0]), []).append(found[1])
+        if location in keys:
+            by_location.setdefault((location, found[0]), []).append(found[1])
+    got = {(r.location, r.marker): r.distinct_phrases for r in place_jobs.fm_phrases_per_location(spark, small).collect()}
+    assert got == {k: fm_brute_force(v) for k, v in by_location.items()}
+    from sparktally.streaming import feed_stream
+
+    daily = {(r.day, r.marker): r.distinct_phrases for r in feed_stream.stream_daily_distinct_phrases(spark, small).collect()}
+    assert daily == {k: fm_brute_force(v) for k, v in by_day.items()}
+
+
+def test_top_phrases_break_ties_by_bytes(spark):
+    from sparktally.operators.markers import top_phrases
+
+    rows = [("OH", p) for p in ["b", "a", "a", "é", "Z", "null", "b"]]
+    df = spark.createDataFrame(rows, "marker string, phrase string")
+    got = [(r.rnk, r.phrase, r.occurrences) for r in top_phrases(df, 3).orderBy("rnk").collect()]
+    assert got == [(1, "a", 2), (2, "b", 2), (3, "Z", 1)]
