@@ -162,18 +162,22 @@ def _bloom_bits(spark: SparkSession, keys: DataFrame, num_bits: int) -> np.ndarr
 
 
 def bloom_admit(df: DataFrame, column: str, bits_broadcast, num_hashes: int = BLOOM_HASHES) -> DataFrame:
-    """Rows whose ``column`` has all its filter positions set (works on streams)."""
+    """Rows whose ``column`` has all its filter positions set (works on streams).
+
+    Each Arrow batch hashes only its distinct values, then keeps the rows
+    whose value passed.
+    """
     seeds = np.arange(num_hashes, dtype=np.int64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = bits_broadcast.value
         for batch in batches:
-            present = batch[column].notna().to_numpy()
-            sub = batch[present]
-            if sub.empty:
+            values = batch[column].dropna().unique()
+            if len(values) == 0:
                 continue
-            pos = floor_mod(murmur3_32(sub[column].tolist(), seeds), len(bits))
-            yield sub[bits[pos].all(axis=1)]
+            pos = floor_mod(murmur3_32(values.tolist(), seeds), len(bits))
+            passing = set(values[bits[pos].all(axis=1)].tolist())
+            yield batch[batch[column].isin(passing)]
 
     return df.mapInPandas(run, df.schema)
 
