@@ -62,8 +62,9 @@ def word_post_frequency(posts: DataFrame, doc: str = "post_id", text: str = "pos
     )
 
 
-def sorted_word_count(counts: DataFrame) -> DataFrame:
-    """Word counts in ascending binary order of the word, with 1-based ``ord``.
+def rank_by(df: DataFrame, key: str, out: str = "ord") -> DataFrame:
+    """``df`` with ``out``: the 1-based rank of each row in ascending binary order of
+    ``key`` (keys must be distinct).
 
     The rows are range-partitioned and sorted, then materialized as a
     checkpoint so that every later read sees the same partitions. A row's rank
@@ -71,10 +72,10 @@ def sorted_word_count(counts: DataFrame) -> DataFrame:
     partitions; only the per-partition sizes (one row each) are combined, so
     no single task ever holds the whole table.
     """
-    shared_folder(counts.sparkSession)
+    shared_folder(df.sparkSession)
     ordered = (
-        counts.repartitionByRange(F.col("word"))
-        .sortWithinPartitions("word")
+        df.repartitionByRange(F.col(key))
+        .sortWithinPartitions(key)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
             "_local",
@@ -94,11 +95,15 @@ def sorted_word_count(counts: DataFrame) -> DataFrame:
         )
     )
     # One row per partition: its size is bounded by the partition count.
-    return (
-        ordered.join(F.broadcast(offsets), "_part")
-        .select((F.col("_offset") + F.col("_local")).cast("bigint").alias("ord"), "word", "count")
-        .orderBy("ord")
+    ranked = ordered.join(F.broadcast(offsets), "_part").withColumn(
+        out, (F.col("_offset") + F.col("_local")).cast("bigint")
     )
+    return ranked.drop("_part", "_local", "_offset")
+
+
+def sorted_word_count(counts: DataFrame) -> DataFrame:
+    """Word counts in ascending binary order of the word, with 1-based ``ord``."""
+    return rank_by(counts, "word").select("ord", "word", "count").orderBy("ord")
 
 
 def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
