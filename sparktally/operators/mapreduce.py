@@ -164,7 +164,45 @@ def grouped_aggregate(df: DataFrame, key: str, aggregates: list, having=None) ->
     return out.where(having) if having is not None else out
 
 
+class MapReduceJob:
+    """Base class for a map / combine / reduce job: override :meth:`map` and
+    :meth:`reduce` (and :meth:`combine` to pre-merge values inside map tasks).
+
+    Subclasses declare the pair types and the output schema as class
+    attributes; :meth:`run` executes the job on a DataFrame's key and value
+    columns with the chosen task counts.
+    """
+
+    key_type: T.DataType = T.StringType()
+    value_type: T.DataType = T.LongType()
+    schema: T.StructType | str = "key string, value bigint"
+
+    def __init__(self, num_map_tasks: int | None = None, num_reduce_tasks: int | None = None,
+                 use_combiner: bool = False):
+        self.num_map_tasks = num_map_tasks
+        self.num_reduce_tasks = num_reduce_tasks
+        self.use_combiner = use_combiner
+
+    def map(self, key: Any, value: Any) -> Iterable[tuple[Any, Any]]:
+        raise NotImplementedError("override map(key, value)")
+
+    def reduce(self, key: Any, values: Iterator[Any]) -> Any:
+        raise NotImplementedError("override reduce(key, values)")
+
+    def combine(self, key: Any, values: Iterator[Any]) -> Iterable[Any]:
+        """Values that replace a key's mapped values inside a map task (default: unchanged)."""
+        return list(values)
+
+    def run(self, df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+        return map_reduce(
+            df, self.map, self.reduce, self.key_type, self.value_type, self.schema, key=key, value=value,
+            combiner=self.combine if self.use_combiner else None,
+            map_tasks=self.num_map_tasks, reduce_tasks=self.num_reduce_tasks,
+        )
+
+
 __all__ = [
+    "MapReduceJob",
     "flat_map", "reduce_groups", "map_reduce", "grouped_aggregate",
     "sum_reducer", "sum_combiner", "keep_if_only", "count_preserving_combiner",
 ]

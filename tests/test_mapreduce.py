@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from sparktally.operators.mapreduce import flat_map, map_reduce, reduce_groups, sum_combiner, sum_reducer
+from sparktally.operators.mapreduce import (
+    MapReduceJob,
+    flat_map,
+    map_reduce,
+    reduce_groups,
+    sum_combiner,
+    sum_reducer,
+)
 from sparktally.plans import feed_jobs, mapreduce_jobs, set_jobs
 
 
@@ -53,3 +60,24 @@ def test_map_reduce_with_combiner_on_one_hot_key(spark):
     out = map_reduce(df, lambda k, v: [(v, 1)], sum_reducer, T.StringType(), T.LongType(),
                      "word string, n bigint", key="k", value="v", combiner=sum_combiner, map_tasks=4)
     assert _rows(out) == [("same", 20000)]
+
+
+class _WordCount(MapReduceJob):
+    key_type = T.StringType()
+    value_type = T.LongType()
+    schema = "word string, count bigint"
+
+    def map(self, key, value):
+        return [(w.lower(), 1) for w in (value or "").split()]
+
+    def reduce(self, key, values):
+        return key, sum(values)
+
+    def combine(self, key, values):
+        return [sum(values)]
+
+
+def test_subclassed_job_with_and_without_combiner(spark):
+    docs = spark.createDataFrame([(1, "a b A"), (2, "b"), (3, None)], "key bigint, value string")
+    for job in (_WordCount(), _WordCount(4, 3, use_combiner=True)):
+        assert _rows(job.run(docs)) == [("a", 2), ("b", 2)]
