@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import markers as mk
 from sparktally.operators import words as wd
-from sparktally.plans.pipelines import distinct_phrases
+from sparktally.plans.phrase_estimates import distinct_phrases
 from sparktally.sources.places import allowed_keys, read_place_list
 from sparktally.sources.post_csv import (
     accepted_records,

@@ -1,4 +1,4 @@
-"""The main post-analysis pipeline as one configurable function.
+"""The main post-analysis job as one configurable function.
 
 Posts from allowed locations, the phrase after each post's first
 interjection, and a distinct-phrase count per class, always reporting the

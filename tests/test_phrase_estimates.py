@@ -1,11 +1,11 @@
-"""The configurable main pipeline: every membership and method reports four classes."""
+"""The configurable phrase estimate: every membership and method reports four classes."""
 
 from __future__ import annotations
 
 import pytest
 
 from sparktally.plans import csv_jobs
-from sparktally.plans.pipelines import distinct_phrases
+from sparktally.plans.phrase_estimates import distinct_phrases
 from sparktally.sources.places import allowed_keys, read_place_list
 
 
