@@ -54,3 +54,21 @@ def tagged_set_issues(tagged: DataFrame, key: str = "set_id", tag: str = "tag",
         .when(F.size(F.array_distinct(arr)) < F.size(arr), F.lit("repeated_member"))
     )
     return tagged.select(key, issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+def subtract(r: DataFrame, s: DataFrame, column: str = "element") -> DataFrame:
+    """Distinct non-null values of ``r[column]`` that do not occur in ``s[column]``.
+
+    Both sides are unioned with a flag and grouped once by value (a hot value
+    is combined map-side), instead of an anti-join whose hot keys would skew.
+    """
+    flagged = r.select(F.col(column).alias("element"), F.lit(True).alias("is_kept")).unionByName(
+        s.select(F.col(column).alias("element"), F.lit(False).alias("is_kept"))
+    )
+    return (
+        flagged.where(F.col("element").isNotNull())
+        .groupBy("element")
+        .agg(F.bool_and("is_kept").alias("_only_kept"))
+        .where("_only_kept")
+        .select(F.col("element").alias(column))
+    )
