@@ -212,26 +212,46 @@ def write_post_csv(records: DataFrame, folder: str, max_records_per_file: int =
     ).text(folder)
 
 
-def read_csv_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The physical lines of every CSV file in ``folder`` as a line table.
+def text_lines(reader) -> DataFrame:
+    """Lines of text files read with ``reader`` (a batch or stream text reader over a
+    folder), split at line feeds only, with their file path and the start of the
+    file split each came from: ``line``, ``_path``, ``_split``."""
+    return reader.format("text").option("lineSep", "\n").load().select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``source_file``, ``line_no`` and ``line`` for the output of :func:`text_lines`.
 
-    Each file is read whole (files are bounded by the writer's records per
-    file) and split at line feeds, so line numbers are exact.
+    A large file is read as many splits. Within a split, rows keep file order,
+    so a row's position is its offset from the split's first row; the line
+    counts of earlier splits of the same file (one row per split) are added
+    to it. Nothing ever holds a whole file.
     """
-    files = spark.read.text(folder, wholetext=True).select(
-        F.input_file_name().alias("source_file"), "value"
+    tagged = lines.withColumn("_row", F.monotonically_increasing_id())
+    splits = tagged.groupBy("_path", "_split").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )
-    exploded = files.select(
-        "source_file", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_i", "line")
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    return exploded.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        "source_file",
-        (F.col("_i") + 1).cast("bigint").alias("line_no"),
+    return tagged.join(offsets, ["_path", "_split"]).select(
+        F.col("_path").alias("source_file"),
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",
     )
 
 
+def read_csv_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The physical lines of every CSV file in ``folder`` as a line table."""
+    lines = number_lines(text_lines(spark.read.option("path", folder)))
+    return lines.select(F.xxhash64("source_file", "line_no").alias("line_id"), "source_file", "line_no", "line")
+
+
 def read_post_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every CSV file in ``folder`` by the rules above; all records with reasons."""
     return parse_post_lines(read_csv_folder_lines(spark, folder))

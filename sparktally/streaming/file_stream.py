@@ -1,6 +1,7 @@
 """Incremental ingestion of dropped CSV post files.
 
-New files under a drop folder are picked up by the file stream source,
+New files under a drop folder are picked up by the file stream source
+(as lines, numbered per file without reading any file whole),
 which records every file it has taken in its checkpoint, so each file is
 parsed once even across restarts. Each micro-batch is parsed with the same
 rules as the batch reader (line states, records, quarantine) and written
@@ -16,40 +17,34 @@ from pyspark.sql import functions as F
 from sparktally.sources.post_csv import (
     RECORD_COLUMNS,
     REJECT_COLUMNS,
+    number_lines,
     parse_post_lines,
+    text_lines,
 )
 
 
-def _file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Lines of whole-file rows (``path``, ``value``); files are named relative to ``root``.
-
-    A final line feed ends the file's last line rather than starting another.
-    """
+def _relative(lines: DataFrame, root: str) -> DataFrame:
+    """Name each line's file relative to the drop folder ``root``."""
     root = root.rstrip("/") + "/"
-    at = F.instr(F.col("path"), root)
-    relative = F.when(at > 0, F.expr(f"substring(path, instr(path, '{root}') + {len(root)})")).otherwise(
-        F.col("path")
-    )
-    text = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
-    )
-    exploded = files.select(
-        relative.alias("source_file"), F.posexplode(F.split(text, "\n", -1)).alias("_i", "line")
-    )
-    return exploded.select("source_file", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+    relative = F.when(
+        F.instr(F.col("source_file"), root) > 0,
+        F.expr(f"substring(source_file, instr(source_file, '{root}') + {len(root)})"),
+    ).otherwise(F.col("source_file"))
+    return lines.withColumn("source_file", relative)
 
 
 def ingest_csv_drop_folder(spark: SparkSession, drop: str, folder: str,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Parse every new CSV file under ``drop`` once into ``folder``/records and
     ``folder``/quarantine; return the records table."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.readStream.option("recursiveFileLookup", True).option("path", drop)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.load(drop).select(F.input_file_name().alias("path"), "value")
+    files = text_lines(reader)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_post_lines(_file_lines(batch, drop)).cache()
+        lines = _relative(number_lines(batch), drop).persist()
+        parsed = parse_post_lines(lines).persist()
         parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS).write.mode("overwrite").parquet(
             f"{folder}/records/batch={batch_id}"
         )
@@ -57,6 +52,7 @@ def ingest_csv_drop_folder(spark: SparkSession, drop: str, folder: str,
             f"{folder}/quarantine/batch={batch_id}"
         )
         parsed.unpersist()
+        lines.unpersist()
 
     query = (
         files.writeStream.foreachBatch(write)

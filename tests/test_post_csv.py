@@ -97,3 +97,18 @@ def test_write_then_read_round_trip(spark, tmp_path):
     back = parse_post_lines(read_csv_folder_lines(spark, folder))
     got = sorted((r.location, r.post) for r in back.where("reason is null").collect())
     assert got == sorted((loc, post or "") for loc, post in rows)
+
+
+def test_lines_of_a_file_read_in_many_splits_are_numbered_exactly(spark, tmp_path):
+    folder = tmp_path / "split"
+    folder.mkdir()
+    (folder / "big.csv").write_text("".join(f"n{i},{'x' * (i % 37)}\n" for i in range(1, 5001)), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_csv_folder_lines(spark, str(folder))
+        assert lines.rdd.getNumPartitions() > 10
+        rows = lines.select("line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.line_no, r.line.split(",")[0]) for r in rows) == [(i, f"n{i}") for i in range(1, 5001)]
