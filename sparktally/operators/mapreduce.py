@@ -76,14 +76,18 @@ def flat_map(df: DataFrame, mapper: Mapper, key_type: T.DataType, value_type: T.
 
 
 def reduce_groups(pairs: DataFrame, reducer: Reducer, schema: T.StructType | str,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, combiner: Combiner | None = None) -> DataFrame:
     """Call ``reducer(key, values)`` once per key of a ``key``, ``value`` table.
 
     A returned tuple (or scalar, for a one-column ``schema``) becomes a row;
     ``None`` gives no row. Keys are hash-partitioned (into ``partitions``
     when given) and sorted within each partition, and each key's values are
-    streamed to the reducer across Arrow batches.
+    streamed to the reducer across Arrow batches. A ``combiner`` first
+    pre-merges each batch's values per key before the shuffle.
     """
+    if combiner is not None:
+        pairs = flat_map(pairs, lambda k, v: [(k, v)], pairs.schema["key"].dataType,
+                         pairs.schema["value"].dataType, combiner=combiner)
     shuffled = pairs.repartition(partitions, "key") if partitions else pairs.repartition("key")
     ordered = shuffled.sortWithinPartitions("key")
     out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema

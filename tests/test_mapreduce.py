@@ -81,3 +81,9 @@ def test_subclassed_job_with_and_without_combiner(spark):
     docs = spark.createDataFrame([(1, "a b A"), (2, "b"), (3, None)], "key bigint, value string")
     for job in (_WordCount(), _WordCount(4, 3, use_combiner=True)):
         assert _rows(job.run(docs)) == [("a", 2), ("b", 2)]
+
+
+def test_reduce_groups_with_combiner_on_hot_key(spark):
+    pairs = spark.range(0, 30000).selectExpr("cast(id % 2 as bigint) as key", "cast(1 as bigint) as value")
+    out = reduce_groups(pairs, sum_reducer, "key bigint, total bigint", combiner=sum_combiner)
+    assert _rows(out) == [(0, 15000), (1, 15000)]
