@@ -18,7 +18,7 @@ from sparktally.plans.reference_sql import DISTINCT_POSTS, marked_posts
 from sparktally.sources.feed import distinct_posts, read_post_feed
 from sparktally.sources.places import allowed_keys, place_rejects, read_place_list
 from sparktally.sources.post_csv import read_post_csv_folder, accepted_records, write_post_csv
-from sparktally.storage import run_folder
+from sparktally.storage import run_folder, shared_folder
 
 
 def read_place_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -78,14 +78,24 @@ def allowed_posts_exact(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bloom_false_positives(spark: SparkSession, base: str) -> DataFrame:
-    """Locations the filter admits although no allowed key equals them, with post counts."""
+    """Locations the filter admits although no allowed key equals them, with post counts.
+
+    Posts are counted per location once (one row per distinct location,
+    checkpointed); the filter probe and both joins work on those counts.
+    """
+    shared_folder(spark)
     posts = distinct_posts(read_post_feed(spark, base).select("post_id", "location"))
-    passing = bloom_passing_keys(posts, "location", allow_list_filter(spark, base))
-    false_pos = passing.join(read_place_keys(spark, base), "location", "left_anti")
-    return (
-        posts.join(false_pos, "location", "left_semi")
+    counts = (
+        posts.where(F.col("location").isNotNull())
         .groupBy("location")
         .agg(F.count(F.lit(1)).alias("posts"))
+        .checkpoint(eager=True)
+    )
+    passing = bloom_passing_keys(counts, "location", allow_list_filter(spark, base))
+    return (
+        counts.join(passing, "location", "left_semi")
+        .join(read_place_keys(spark, base), "location", "left_anti")
+        .select("location", "posts")
     )
 
 
