@@ -6,11 +6,11 @@ inside a map task, and a reducer that sees every value of a key and returns
 one result or ``None`` (no row). Spark does the splitting, shuffling and
 scheduling:
 
-* map: ``mapInPandas`` over Arrow batches of the input; the combiner runs on
+* map: ``mapInArrow`` over Arrow batches of the input; the combiner runs on
   each batch's output before anything is shuffled;
 * shuffle: a hash exchange on the key (``reduce_tasks`` partitions when
   given), then a sort within each partition;
-* reduce: ``mapInPandas`` walks the sorted partition and hands the reducer
+* reduce: ``mapInArrow`` walks the sorted partition and hands the reducer
   each key with an iterator over its values. The iterator streams across
   Arrow batches, so a key's values are never gathered into one list by the
   framework; a reducer that needs a list builds it itself.
@@ -26,9 +26,13 @@ import itertools
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+#: Rows put into one Arrow batch.
+ROWS_OUT = 10_000
 
 Mapper = Callable[[Any, Any], Iterable[tuple[Any, Any]]]
 Reducer = Callable[[Any, Iterator[Any]], Any]
@@ -39,40 +43,47 @@ def _pair_schema(key_type: T.DataType, value_type: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("key", key_type, True), T.StructField("value", value_type, True)])
 
 
-def _records(batch: pd.DataFrame, key: str, value: str) -> Iterator[tuple[Any, Any]]:
-    return zip(batch[key].tolist(), batch[value].tolist())
+def _plain(value: Any) -> Any:
+    """Structs as tuples, so that composite keys can be hashed and compared."""
+    if isinstance(value, dict):
+        return tuple(map(_plain, value.values()))
+    return list(map(_plain, value)) if isinstance(value, list) else value
+
+
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Any, Any]]:
+    """Pairs of the first two columns; nulls are None and integers stay exact."""
+    for batch in batches:
+        yield from zip(map(_plain, batch.column(0).to_pylist()), map(_plain, batch.column(1).to_pylist()))
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[] for _ in schema]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
 
 def flat_map(df: DataFrame, mapper: Mapper, key_type: T.DataType, value_type: T.DataType,
              key: str = "key", value: str = "value", combiner: Combiner | None = None) -> DataFrame:
     """Apply ``mapper`` to every ``(df[key], df[value])`` record: rows ``key``, ``value``.
 
-    With a ``combiner``, each Arrow batch's output is grouped by key and the
-    combiner's values replace the raw ones before they leave the task.
+    Nulls reach the mapper as ``None`` and structs as tuples. With a ``combiner``, each Arrow
+    batch's output is grouped by key and the combiner's values replace the raw ones before they
+    leave the task.
     """
+    schema = _pair_schema(key_type, value_type)
+    arrow = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys: list[Any] = []
-            values: list[Any] = []
-            if combiner is None:
-                for k, v in _records(batch, key, value):
-                    for mk, mv in mapper(k, v):
-                        keys.append(mk)
-                        values.append(mv)
-            else:
+            mapped = (pair for k, v in _records([batch]) for pair in mapper(k, v))
+            if combiner is not None:
                 grouped: dict[Any, list[Any]] = {}
-                for k, v in _records(batch, key, value):
-                    for mk, mv in mapper(k, v):
-                        grouped.setdefault(mk, []).append(mv)
-                for mk, vs in grouped.items():
-                    for cv in combiner(mk, iter(vs)):
-                        keys.append(mk)
-                        values.append(cv)
-            if keys:
-                yield pd.DataFrame({"key": keys, "value": values})
+                for mk, mv in mapped:
+                    grouped.setdefault(mk, []).append(mv)
+                mapped = ((mk, cv) for mk, vs in grouped.items() for cv in combiner(mk, iter(vs)))
+            while rows := list(itertools.islice(mapped, ROWS_OUT)):
+                yield _batch(rows, arrow)
 
-    return df.select(key, value).mapInPandas(run, _pair_schema(key_type, value_type))
+    return df.select(key, value).mapInArrow(run, schema)
 
 
 def reduce_groups(pairs: DataFrame, reducer: Reducer, schema: T.StructType | str,
@@ -82,35 +93,25 @@ def reduce_groups(pairs: DataFrame, reducer: Reducer, schema: T.StructType | str
     A returned tuple (or scalar, for a one-column ``schema``) becomes a row;
     ``None`` gives no row. Keys are hash-partitioned (into ``partitions``
     when given) and sorted within each partition, and each key's values are
-    streamed to the reducer across Arrow batches. A ``combiner`` first
-    pre-merges each batch's values per key before the shuffle.
+    streamed to the reducer across Arrow batches. A null key is a key like any
+    other. A ``combiner`` first pre-merges each batch's values per key before the shuffle.
     """
     if combiner is not None:
         pairs = flat_map(pairs, lambda k, v: [(k, v)], pairs.schema["key"].dataType,
                          pairs.schema["value"].dataType, combiner=combiner)
     shuffled = pairs.repartition(partitions, "key") if partitions else pairs.repartition("key")
-    ordered = shuffled.sortWithinPartitions("key")
+    ordered = shuffled.select("key", "value").sortWithinPartitions("key")
     out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-    names = out_schema.fieldNames()
+    arrow = to_arrow_schema(out_schema)
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[Any, Any]]:
-        for batch in batches:
-            yield from zip(batch["key"].tolist(), batch["value"].tolist())
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[Any] = []
-        for k, group in itertools.groupby(rows(batches), key=lambda kv: kv[0]):
-            result = reducer(k, (v for _, v in group))
-            if result is None:
-                continue
-            out.append(result if isinstance(result, tuple) else (result,))
-            if len(out) >= 10_000:
-                yield pd.DataFrame(out, columns=names)
-                out = []
-        if out:
-            yield pd.DataFrame(out, columns=names)
-
-    return ordered.mapInPandas(run, out_schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = itertools.groupby(_records(batches), key=lambda kv: kv[0])
+        results = (reducer(k, (v for _, v in group)) for k, group in groups)
+        rows = (r if isinstance(r, tuple) else (r,) for r in results if r is not None)
+        while some := list(itertools.islice(rows, ROWS_OUT)):
+            yield _batch(some, arrow)
+
+    return ordered.mapInArrow(run, out_schema)
 
 
 def map_reduce(df: DataFrame, mapper: Mapper, reducer: Reducer, key_type: T.DataType,

@@ -116,44 +116,52 @@ def sparse_product(valid: DataFrame) -> DataFrame:
     return _label(matmul(a, b, PRODUCT_KEY))
 
 
-def touched_cells(valid: DataFrame) -> DataFrame:
-    """Per product, every cell (i, k) whose row of A or column of B holds an entry."""
+def along(size: str) -> Column:
+    """The indices below ``size``, one row each; none for a size of 0."""
+    zero = F.lit(0).cast("bigint")
+    return F.explode(F.when(F.col(size) > 0, F.sequence(zero, F.col(size) - 1)))
+
+
+def _touched_lines(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per product, the rows of A and the columns of B that hold an entry."""
     a_rows = valid.where(F.col("side") == "A").select(*PRODUCT_KEY, "i").distinct()
     b_cols = valid.where(F.col("side") == "B").select(*PRODUCT_KEY, F.col("j").alias("k")).distinct()
-    by_row = a_rows.select(
-        *PRODUCT_KEY, "i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cols_b") - 1)).alias("k")
-    )
-    by_col = b_cols.select(
-        *PRODUCT_KEY, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("rows_a") - 1)).alias("i"), "k"
-    )
-    return by_row.unionByName(by_col).distinct()
+    return a_rows, b_cols
 
 
 def labelled_product(valid: DataFrame) -> DataFrame:
-    """Per product, every touched cell with its sum of products, 0 where no ``j`` matches."""
+    """Per product, every cell (i, k) whose row of A or column of B holds an entry, with its
+    sum of products, 0 where no ``j`` matches.
+
+    The touched cells join the partial products as zeros, and one aggregate adds all up.
+    """
+    a_rows, b_cols = _touched_lines(valid)
+    zero = F.lit(0.0).alias("value")
+    by_row = a_rows.select(*PRODUCT_KEY, "i", along("cols_b").alias("k"), zero)
+    by_col = b_cols.select(*PRODUCT_KEY, along("rows_a").alias("i"), "k", zero)
     a, b = _operands(valid, PRODUCT_KEY)
-    matched = matmul(a, b, PRODUCT_KEY)
-    cells = touched_cells(valid).join(matched, [*PRODUCT_KEY, "i", "k"], "left")
-    return _label(cells.withColumn("value", F.coalesce(F.col("value"), F.lit(0.0))))
+    parts = matmul(a, b, PRODUCT_KEY).select(*PRODUCT_KEY, "i", "k", "value")
+    cells = parts.unionByName(by_row).unionByName(by_col)
+    return _label(cells.groupBy(*PRODUCT_KEY, "i", "k").agg(F.sum("value").alias("value")))
 
 
 def product_inventory(valid: DataFrame) -> DataFrame:
-    """Per product: valid A and B entries, touched cells and matched cells."""
+    """Per product: valid A and B entries, touched cells and matched cells.
+
+    R touched rows and C touched columns cover ``R * cols_b + C * rows_a - R * C`` cells.
+    """
     entries = valid.groupBy(*PRODUCT_KEY).agg(
         F.count(F.when(F.col("side") == "A", 1)).alias("entries_a"),
         F.count(F.when(F.col("side") == "B", 1)).alias("entries_b"),
+        F.count_distinct(F.when(F.col("side") == "A", F.col("i"))).alias("_r"),
+        F.count_distinct(F.when(F.col("side") == "B", F.col("j"))).alias("_c"),
     )
-    touched = touched_cells(valid).groupBy(*PRODUCT_KEY).agg(F.count(F.lit(1)).alias("cells_touched"))
     a, b = _operands(valid, PRODUCT_KEY)
     matched = matmul(a, b, PRODUCT_KEY).groupBy(*PRODUCT_KEY).agg(F.count(F.lit(1)).alias("cells_matched"))
-    return (
-        entries.join(touched, PRODUCT_KEY, "left")
-        .join(matched, PRODUCT_KEY, "left")
-        .select(
-            *PRODUCT_KEY, "entries_a", "entries_b",
-            F.coalesce("cells_touched", F.lit(0)).alias("cells_touched"),
-            F.coalesce("cells_matched", F.lit(0)).alias("cells_matched"),
-        )
+    touched = F.col("_r") * F.col("cols_b") + F.col("_c") * F.col("rows_a") - F.col("_r") * F.col("_c")
+    return entries.join(matched, PRODUCT_KEY, "left").select(
+        *PRODUCT_KEY, "entries_a", "entries_b", touched.alias("cells_touched"),
+        F.coalesce("cells_matched", F.lit(0)).alias("cells_matched"),
     )
 
 

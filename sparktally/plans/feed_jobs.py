@@ -7,7 +7,7 @@ shuffle stays narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.time import utc_day
@@ -145,6 +145,16 @@ def word_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     return cooccurrence(read_distinct_posts(spark, base, "post"))
 
 
+def word_cooccurrence_top(spark: SparkSession, base: str, partners: int = 10) -> DataFrame:
+    """Each word's ``partners`` strongest co-occurring words, ties in binary word order."""
+    pair = F.col("w1"), F.col("w2")
+    pairs = word_cooccurrence(spark, base)
+    both = F.inline(F.array(*(F.struct(a.alias("word"), b.alias("partner")) for a, b in (pair, pair[::-1]))))
+    place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("weight"), "partner"))
+    ranked = pairs.select("weight", "posts", both).withColumn("rnk", place).where(F.col("rnk") <= partners)
+    return ranked.select("word", "rnk", "partner", "weight", "posts")
+
+
 # DuckDB reference SQL over the raw tables (registered as views under their names).
 WORD_COUNT_SQL = f"select word, count(*) as count from {DISTINCT_POSTS_WORDS} group by word"
 TOKENIZE_POSTS_SQL = f"select post_id, cast(pos as integer) as pos, word from {DISTINCT_POSTS_WORDS}"
@@ -194,6 +204,13 @@ with t as (select post_id, word, count(*) as c from {DISTINCT_POSTS_WORDS} group
 select a.word as w1, b.word as w2, sum(a.c * b.c) as weight, count(*) as posts
 from t a join t b on a.post_id = b.post_id and a.word < b.word
 group by a.word, b.word"""
+WORD_COOCCURRENCE_TOP_SQL = f"""
+with pairs as ({WORD_COOCCURRENCE_SQL}),
+sides as (select w1 as word, w2 as partner, weight, posts from pairs
+         union all select w2, w1, weight, posts from pairs)
+select word, cast(row_number() over (partition by word order by weight desc, partner) as integer) as rnk,
+       partner, weight, posts
+from sides qualify rnk <= 10"""
 HOURLY_MARKER_COUNTS_SQL = f"""
 select date_trunc('hour', posted_at) as window_start, marker, count(*) as posts
 from {marked_posts(DISTINCT_POSTS, 'posted_at')}

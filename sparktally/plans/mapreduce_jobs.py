@@ -33,7 +33,7 @@ def emit_word_ones(post_id, text):
 
 
 def map_reduce_word_count(spark: SparkSession, base: str, use_combiner: bool = True,
-                          map_tasks: int | None = 4, reduce_tasks: int | None = 3) -> DataFrame:
+                          map_tasks: int | None = None, reduce_tasks: int | None = None) -> DataFrame:
     """Word count over distinct posts as a user map/combine/reduce job."""
     posts = read_distinct_posts(spark, base, "post")
     return map_reduce(
@@ -79,8 +79,8 @@ def user_grouped_reduce(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def user_map_reduce(spark: SparkSession, base: str, map_tasks: int | None = 5,
-                    reduce_tasks: int | None = 3) -> DataFrame:
+def user_map_reduce(spark: SparkSession, base: str, map_tasks: int | None = None,
+                    reduce_tasks: int | None = None) -> DataFrame:
     """A user map/combine/reduce job: per word, the number of distinct posts holding it."""
     posts = read_distinct_posts(spark, base, "post")
     return map_reduce(

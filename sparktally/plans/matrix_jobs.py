@@ -96,14 +96,12 @@ def map_reduce_matrix_product(spark: SparkSession, base: str, reduce_tasks: int
     large products :func:`labelled_matrix_product` shuffles each entry once.
     """
     valid = decode_matrix_entries(spark, base)
-    zero = F.lit(0).cast("bigint")
-    mapped = valid
-    a_side = mapped.where(F.col("side") == "A").select(
-        *mx.PRODUCT_KEY, "i", F.explode(F.sequence(zero, F.col("cols_b") - 1)).alias("k"),
+    a_side = valid.where(F.col("side") == "A").select(
+        *mx.PRODUCT_KEY, "i", mx.along("cols_b").alias("k"),
         F.lit("A").alias("side"), F.col("j").alias("inner"), "v",
     )
-    b_side = mapped.where(F.col("side") == "B").select(
-        *mx.PRODUCT_KEY, F.explode(F.sequence(zero, F.col("rows_a") - 1)).alias("i"), F.col("j").alias("k"),
+    b_side = valid.where(F.col("side") == "B").select(
+        *mx.PRODUCT_KEY, mx.along("rows_a").alias("i"), F.col("j").alias("k"),
         F.lit("B").alias("side"), F.col("i").alias("inner"), "v",
     )
     pairs = a_side.unionByName(b_side)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators import markers as mk
-from sparktally.operators.sketches import bloom_build, bloom_passing_keys, bloom_semi_join as semi_join
+from sparktally.operators.sketches import BLOOM_BITS, BLOOM_HASHES, bloom_build, bloom_passing_keys, bloom_semi_join as semi_join
 from sparktally.operators.sketches import fm_distinct
 from sparktally.plans.reference_sql import DISTINCT_POSTS, marked_posts
 from sparktally.sources.feed import distinct_posts, read_post_feed
@@ -52,6 +52,18 @@ def bloom_filter_build(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def bloom_filter_fill(spark: SparkSession, base: str, bits: int = BLOOM_BITS, hashes: int = BLOOM_HASHES) -> DataFrame:
+    """How full the allow-list filter is, and the share of unlisted places it would let through."""
+    keys = read_place_keys(spark, base)
+    counted = keys.agg(F.count(F.lit(1)).alias("keys"))
+    filled = bloom_build(keys, "location", bits, hashes).agg(F.count_distinct("position").alias("bits_set"))
+    ratio = F.col("bits_set") / F.lit(float(bits))
+    # Both sides are one aggregated row.
+    return counted.crossJoin(filled).select(
+        "keys", "bits_set", ratio.alias("fill_ratio"), F.pow(ratio, F.lit(float(hashes))).alias("expected_fp_rate")
+    )
+
+
 def bloom_semi_join(spark: SparkSession, base: str) -> DataFrame:
     """Distinct feed posts whose location passes the allow-list filter."""
     posts = read_post_feed(spark, base).select("post_id", "location")

@@ -41,11 +41,11 @@ def tagged_set_validation(spark: SparkSession, base: str) -> DataFrame:
 def _emit_element_tag(tag, elements):
     if elements is None:
         return []
-    return [(int(e), tag) for e in elements if e is not None and e == e]
+    return [(e, tag) for e in elements if e is not None]
 
 
-def map_reduce_set_difference(spark: SparkSession, base: str, map_tasks: int | None = 4,
-                              reduce_tasks: int | None = 3) -> DataFrame:
+def map_reduce_set_difference(spark: SparkSession, base: str, map_tasks: int | None = None,
+                              reduce_tasks: int | None = None) -> DataFrame:
     """The tagged difference as a user map/combine/reduce job.
 
     The mapper emits ``(element, tag)``; the combiner keeps a lone value and

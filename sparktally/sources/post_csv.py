@@ -204,12 +204,10 @@ def csv_field(value: Column) -> Column:
     return F.when(value.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(value)
 
 
-def write_post_csv(records: DataFrame, folder: str, max_records_per_file: int = 20_000) -> None:
+def write_post_csv(records: DataFrame, folder: str) -> None:
     """Write ``location``, ``post`` records as headerless two-field CSV files in ``folder``."""
     lines = records.select(F.concat(csv_field(F.col("location")), F.lit(","), csv_field(F.col("post"))).alias("value"))
-    lines.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).option(
-        "lineSep", "\n"
-    ).text(folder)
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(folder)
 
 
 def text_lines(reader) -> DataFrame:

@@ -40,7 +40,8 @@ def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*",
 
 def read_feed_table_stream(spark: SparkSession, base: str) -> DataFrame:
     """The feed table of the data folder ``base`` as a stream."""
-    return read_feed_stream(spark, base, "post_feed.parquet")
+    # A pattern, because a plain path to one file cannot be streamed; it matches a folder of parts too.
+    return spark.readStream.schema(POST_FEED_SCHEMA).parquet(f"{base.rstrip('/')}/post_feed.parque[t]")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -136,9 +137,12 @@ def stream_hourly_marker_counts(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/counts")
 
 
-def stream_allowed_posts(spark: SparkSession, base: str) -> DataFrame:
-    """Route feed posts whose location is exactly an allowed key into their own table."""
-    folder = run_folder(spark, "allowed_posts_stream")
+def stream_allowed_posts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Route feed posts whose location is exactly an allowed key into their own table.
+
+    Given the ``folder`` of an earlier run, it goes on where that run stopped.
+    """
+    folder = folder or run_folder(spark, "allowed_posts_stream")
     keys = allowed_keys(read_place_list(spark, base))
     stream = read_feed_table_stream(spark, base).select(
         "post_id", "location", "posted_at", "post"
@@ -152,6 +156,19 @@ def stream_allowed_posts(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/posts").select("post_id", "location", "posted_at", "post")
 
 
+def stream_rejected_locations(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Running post counts per location that is no allowed key (null is one row).
+
+    Given the ``folder`` of an earlier run, it goes on where that run stopped.
+    """
+    folder = folder or run_folder(spark, "rejected_locations_stream")
+    posts = read_feed_table_stream(spark, base).select("post_id", "location").dropDuplicates(["post_id"])
+    rejected = posts.join(allowed_keys(read_place_list(spark, base)).withColumn("listed", F.lit(True)), "location", "left")
+    counts = rejected.where("listed is null").groupBy("location").agg(F.count(F.lit(1)).alias("posts"))
+    write_running(counts, f"{folder}/counts", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/counts")
+
+
 def _bloom_bits(spark: SparkSession, keys: DataFrame, num_bits: int) -> np.ndarray:
     """The filter as a bit array on the Spark driver. Its size is ``num_bits`` bits,
     fixed whatever the data size, so it ships to tasks as a small broadcast."""

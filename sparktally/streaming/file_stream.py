@@ -11,6 +11,8 @@ failure overwrites its own folder, so nothing is added twice.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,11 @@ from sparktally.sources.post_csv import (
 
 def _relative(lines: DataFrame, root: str) -> DataFrame:
     """Name each line's file relative to the drop folder ``root``."""
-    root = root.rstrip("/") + "/"
-    relative = F.when(
-        F.instr(F.col("source_file"), root) > 0,
-        F.expr(f"substring(source_file, instr(source_file, '{root}') + {len(root)})"),
-    ).otherwise(F.col("source_file"))
-    return lines.withColumn("source_file", relative)
+    root = re.sub(r"^[a-z0-9]+:(//[^/]*)?", "", root).rstrip("/") + "/"
+    # File paths come as URLs; a plus sign in them is a plus sign, not a space.
+    path = F.url_decode(F.replace(F.col("source_file"), F.lit("+"), F.lit("%2B")))
+    at = F.instr(path, root)
+    return lines.withColumn("source_file", F.when(at > 0, path.substr(at + len(root), F.length(path))).otherwise(path))
 
 
 def ingest_csv_drop_folder(spark: SparkSession, drop: str, folder: str,

@@ -13,6 +13,7 @@ from sparktally.operators.mapreduce import (
     sum_reducer,
 )
 from sparktally.plans import feed_jobs, mapreduce_jobs, set_jobs
+from tests.helpers import bag
 
 
 def _rows(df):
@@ -87,3 +88,22 @@ def test_reduce_groups_with_combiner_on_hot_key(spark):
     pairs = spark.range(0, 30000).selectExpr("cast(id % 2 as bigint) as key", "cast(1 as bigint) as value")
     out = reduce_groups(pairs, sum_reducer, "key bigint, total bigint", combiner=sum_combiner)
     assert _rows(out) == [(0, 15000), (1, 15000)]
+
+
+def test_nulls_and_large_integers_stay_exact(spark):
+    big = 2**53 + 1
+    rows = spark.createDataFrame([(None, big), (None, None), (big, 1)], "key bigint, value bigint")
+    seen = reduce_groups(rows, lambda k, vs: (k, str(sorted(vs, key=str))), "key bigint, seen string").collect()
+    assert bag(seen) == bag([(None, f"[{big}, None]"), (big, "[1]")])
+
+
+def test_composite_keys_with_a_combiner(spark):
+    rows = spark.createDataFrame([((1, "a"), 2), ((1, "a"), 3), ((2, "a"), 4)], "key struct<i:int,s:string>, value bigint")
+    total = reduce_groups(rows, lambda k, vs: (k[0], k[1], sum(vs)), "i int, s string, total bigint", combiner=sum_combiner)
+    assert bag(total.collect()) == bag([(1, "a", 5), (2, "a", 4)])
+
+
+def test_no_fixed_task_counts(spark, small):
+    for job in (mapreduce_jobs.map_reduce_word_count, mapreduce_jobs.user_map_reduce, set_jobs.map_reduce_set_difference):
+        plan = job(spark, small)._jdf.queryExecution().logical().toString()
+        assert "Repartition " not in plan

@@ -80,3 +80,11 @@ def test_dense_to_sparse_first_copy_and_gram(spark):
     assert sorted(tuple(r) for r in sparse.collect()) == [("g", 0, 0, 1.0), ("g", 0, 4, 2.0), ("g", 1, 1, 3.0)]
     gram = {(r.i, r.k): r.value for r in mx.gram_product(sparse).collect()}
     assert gram == {(0, 0): 5.0, (1, 1): 9.0}
+
+
+def test_sizes_of_zero_touch_no_cells(spark):
+    rows = [(1, "A:2,3:3,0", 0, 0, 1.0), (2, "B:0,3:3,2", 0, 0, 1.0)]
+    valid = mx.decode_entries(spark.createDataFrame(rows, SCHEMA))
+    assert valid.count() == 2
+    assert mx.labelled_product(valid).count() == 0
+    assert [r.cells_touched for r in mx.product_inventory(valid).collect()] == [0, 0]

@@ -9,6 +9,7 @@ from sparktally.sources.feed import POST_FEED_SCHEMA
 from sparktally.sources.places import allowed_keys, read_place_list
 from sparktally.streaming import feed_stream
 from sparktally.streaming.file_stream import ingest_csv_drop_folder
+from tests.helpers import bag
 
 
 def _stage(spark, base, folder, parts):
@@ -100,3 +101,24 @@ def test_merging_a_batch_again_changes_nothing(spark, small, tmp_path):
     feed_stream.merge_batch(spark, feed, target)
     expected = feed_jobs.read_distinct_posts(spark, small)
     assert sorted(spark.read.parquet(target).collect()) == sorted(expected.collect())
+
+
+def test_feed_stream_reads_a_folder_of_parts(spark, small, tmp_path):
+    feed = spark.read.parquet(f"{small}/post_feed.parquet")
+    feed.repartition(3).write.parquet(f"{tmp_path}/post_feed.parquet")
+    spark.read.parquet(f"{small}/place_list.parquet").write.parquet(f"{tmp_path}/place_list.parquet")
+    for job in (feed_stream.ingest_post_feed_stream, feed_stream.stream_word_count, feed_stream.stream_allowed_posts):
+        assert bag(job(spark, str(tmp_path)).collect()) == bag(job(spark, small).collect())
+
+
+def test_allowed_posts_resume_from_their_folder(spark, small, tmp_path):
+    first = feed_stream.stream_allowed_posts(spark, small, f"{tmp_path}/out").count()
+    assert first and feed_stream.stream_allowed_posts(spark, small, f"{tmp_path}/out").count() == first
+
+
+def test_dropped_file_names_may_hold_spaces(spark, tmp_path):
+    folder = tmp_path / "drop in"
+    folder.mkdir()
+    (folder / "a b+c.csv").write_text('"Rome, IT",hello\n')
+    rows = ingest_csv_drop_folder(spark, str(folder), f"{tmp_path}/tables").collect()
+    assert [r.source_file for r in rows] == ["a b+c.csv"]
