@@ -7,16 +7,13 @@ fields are literal. After a closing quote only a comma or the record's end
 may follow. Empty lines, and a first line exactly ``location,post``, are
 skipped. Malformed records are quarantined with every line they took.
 
-Parsing is done without Python. Each line is classified by Java regular
-expressions into its effect on the "inside a quoted field" state: from a
-fresh start, does it leave a field open, and from inside an open field,
-does it leave one open? Composing those two-state transitions along each
-file is a prefix scan, done with window functions: the state entering a
-line is set by the last line whose effect does not depend on its input,
-flipped once for every state-inverting line since. The scan runs in two
-levels (within chunks of a file, then over the chunks of each file), so a
-single huge file is still spread over many tasks. Lines are then grouped
-into records, and each record's text is validated and split by a pattern.
+Parsing is done without Python, and the lines are read and shuffled once:
+they are gathered into chunks of consecutive lines of a file, and one regular
+expression cuts a chunk's text into records. A chunk that starts inside a
+quoted field is read as if a quote stood before it. Which chunks do is found
+from one small row per chunk: how many lines each leaves open, when it starts
+afresh and when it starts inside a field. Only the records that cross a chunk
+edge are put together afterwards, so a single huge file spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -38,23 +35,23 @@ POST_LINES_SCHEMA = T.StructType(
 )
 
 HEADER = "location,post"
-# Lines per chunk of a file in the two-level scan (bounds the rows one window task sees).
+# Consecutive lines of a file that one task row holds.
 CHUNK_LINES = 4096
 
-# Building blocks of the CSV grammar (Java regex; possessive quantifiers keep
-# the scan deterministic: a doubled quote is always read as one literal quote).
-_QUOTED_BODY = r'(?:[^"]|"")*+'
-_QUOTED_FIELD = '"' + _QUOTED_BODY + '"'
-_PLAIN_FIELD = r'[^,"][^,]*+'
-_FIELD = "(?:" + _QUOTED_FIELD + "|" + _PLAIN_FIELD + ")?"
-
-# Whole text parsed from a fresh start: every field closed.
-COMPLETE = r"(?s)\A" + _FIELD + "(?:," + _FIELD + r")*+\z"
-# Whole text parsed from a fresh start: the last field is a quoted field still open.
-OPEN_AT_END = r"(?s)\A(?:" + _FIELD + ',)*+"' + _QUOTED_BODY + r"\z"
-# A line that starts inside an open quoted field and leaves one open at its end.
-STILL_OPEN = r"(?s)\A" + _QUOTED_BODY + r"\z"
-REOPENED = r"(?s)\A" + _QUOTED_BODY + '",(?:' + _FIELD + ',)*+"' + _QUOTED_BODY + r"\z"
+# Building blocks of the CSV grammar (Java regex; possessive quantifiers keep the scan
+# linear: a doubled quote is always read as one literal quote).
+_QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = '(?:"' + _QUOTED_BODY + r'"|[^,"\n][^,\n]*+)?+'
+_RECORD = _FIELD + "(?:," + _FIELD + ")*+"
+# The fields before one that starts with a quote.
+_EARLIER = "(?:" + _FIELD + ',)*+"' + _QUOTED_BODY
+# Records that end within the text, each with its line feed: well formed ones, and ones
+# where something other than a comma follows a closing quote.
+_CLOSED = "(?:" + _RECORD + r"\n|" + _EARLIER + r'"[^,\n][^\n]*+\n)'
+CLOSED_RECORDS = r"\A" + _CLOSED + "*+"
+# The next record of a text, closed or still open at its end.
+NEXT_RECORD = _CLOSED + "|" + _EARLIER + r"\z"
+COMPLETE = r"\A" + _RECORD + r"\z"
 # The first two fields of a complete record.
 TWO_FIELDS = r"(?s)\A(" + _FIELD + "),(" + _FIELD + r")(?:,.*)?\z"
 
@@ -73,67 +70,94 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _transitions(lines: DataFrame) -> DataFrame:
-    """Each line's effect on the quote state: ``_t0`` / ``_t1`` is 1 when the line
-    leaves a quoted field open after starting fresh / inside an open field."""
-    after_fresh = F.col("line").rlike(OPEN_AT_END).cast("int")
-    after_open = (F.col("line").rlike(STILL_OPEN) | F.col("line").rlike(REOPENED)).cast("int")
-    return lines.select(
-        "source_file", "line_no", "line", after_fresh.alias("_t0"), after_open.alias("_t1"),
-    )
+def _line_count(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
 
 
-def _prefix_state(part: list[str], order: str, t0: str, t1: str, start: Column) -> dict[str, Column]:
-    """State entering each row of a run of two-state transitions, given the ``start``
-    state of the run: the last row whose effect does not depend on its input sets
-    the state, and every state-inverting row since flips it."""
-    before = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    fixed = F.col(t0) == F.col(t1)
-    flip = (F.col(t0) == 1) & (F.col(t1) == 0)
-    return {
-        "_seg": F.coalesce(F.sum(fixed.cast("int")).over(before), F.lit(0)),
-        "_base": F.coalesce(F.last(F.when(fixed, F.col(t0)), ignorenulls=True).over(before), start),
-        "_flip": flip.cast("int"),
-    }
+def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """One row per chunk of a file: its number and its sorted ``_lines``."""
+    number = F.coalesce(F.floor((F.col("line_no") - 1) / chunk_lines), F.lit(0))
+    # Every use of the chunks needs the whole ``_lines`` column and no other filter, so that
+    # Spark recognises the shuffle behind it as one and runs it once.
+    return (
+        lines.where(F.col("source_file").isNotNull() & F.col("line_no").isNotNull())
+        .groupBy("source_file", number.alias("_chunk"))
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
+    )
 
 
-def _apply_prefix(df: DataFrame, part: list[str], order: str, out: str) -> DataFrame:
-    in_seg = Window.partitionBy(*part, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.coalesce(F.sum("_flip").over(in_seg), F.lit(0))
-    return df.withColumn(out, ((F.col("_base") + flips) % 2).cast("int")).drop("_seg", "_base", "_flip")
+def _chunk_text() -> Column:
+    """A chunk's lines, each ended by a line feed."""
+    return F.concat(F.array_join(F.transform("_lines", lambda x: x["line"]), "\n"), F.lit("\n"))
 
 
-def line_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Each line with ``in_quote``: whether it starts inside an open quoted field.
+def _chunk_edges(chunks: DataFrame) -> DataFrame:
+    """How each chunk meets its neighbours: one small row per chunk.
 
-    Two-level scan. Lines are cut into chunks of ``chunk_lines`` consecutive
-    line numbers of a file. Each chunk's combined transition is composed by
-    folding its (bounded) sorted lines; a scan over the chunk table of each
-    file (one row per chunk) gives the state entering every chunk; a scan
-    within each chunk then gives every line's state. No task ever holds more
-    than one chunk of a file, however large the file.
+    ``_inside``: it starts inside a quoted field, of the record that began at line ``_carried``;
+    ``_leaves_open``: so does the next; ``_unclosed``: first line of the record still open at the
+    file's end, if any.
     """
-    typed = _transitions(lines).withColumn("_chunk", F.floor((F.col("line_no") - 1) / chunk_lines))
-    chunk_key = ["source_file", "_chunk"]
-    fold = F.aggregate(
-        F.array_sort(F.collect_list(F.struct("line_no", "_t0", "_t1"))),
-        F.struct(F.lit(0).alias("a"), F.lit(1).alias("b")),
-        lambda acc, x: F.struct(
-            F.when(acc["a"] == 0, x["_t0"]).otherwise(x["_t1"]).alias("a"),
-            F.when(acc["b"] == 0, x["_t0"]).otherwise(x["_t1"]).alias("b"),
-        ),
+    text = _chunk_text()
+    tails = chunks.select(
+        "source_file", "_chunk", (F.col("_lines")[0]["line_no"] + F.size("_lines")).alias("_end"),
+        F.size("_lines").alias("_size"),
+        F.regexp_replace(text, CLOSED_RECORDS, "").alias("_afresh"),
+        F.regexp_replace(F.concat(F.lit('"'), text), CLOSED_RECORDS, "").alias("_within"),
     )
-    chunks = typed.groupBy(*chunk_key).agg(fold.alias("_f")).select(
-        *chunk_key, F.col("_f.a").alias("_c0"), F.col("_f.b").alias("_c1")
+    tails = tails.select(
+        "source_file", "_chunk", "_end", "_size",
+        _line_count(F.col("_afresh")).alias("_afresh"), _line_count(F.col("_within")).alias("_within"),
     )
-    chunks = chunks.withColumns(_prefix_state(["source_file"], "_chunk", "_c0", "_c1", F.lit(0)))
-    entering = _apply_prefix(chunks, ["source_file"], "_chunk", "_chunk_in").select(*chunk_key, "_chunk_in")
-    joined = typed.join(entering, chunk_key)
-    scanned = joined.withColumns(
-        _prefix_state(chunk_key, "line_no", "_t0", "_t1", F.col("_chunk_in"))
+    file = Window.partitionBy("source_file").orderBy("_chunk")
+    earlier = file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The last chunk whose end does not depend on its start sets the state, and every chunk
+    # since then that turns its state round flips it.
+    afresh, within = (F.col("_afresh") > 0).cast("int"), (F.col("_within") > 0).cast("int")
+    turned = tails.withColumn("_turns", F.coalesce(F.sum((afresh > within).cast("int")).over(earlier), F.lit(0)))
+    settled = F.last(F.when(afresh == within, afresh - F.col("_turns")), ignorenulls=True).over(earlier)
+    states = turned.withColumn("_inside", (F.coalesce(settled, F.lit(0)) + F.col("_turns")) % 2 != 0)
+    left_open = F.when(F.col("_inside"), F.col("_within")).otherwise(F.col("_afresh"))
+    states = states.withColumn("_open", left_open)
+    # A field open from the chunk's start to its end belongs to a record of an earlier chunk.
+    begun = (F.col("_open") > 0) & ~(F.col("_inside") & (F.col("_open") == F.col("_size")))
+    states = states.withColumn("_begun", F.when(begun, F.col("_end") - F.col("_open")))
+    return states.select(
+        "source_file", "_chunk", "_inside", (F.col("_open") > 0).alias("_leaves_open"),
+        F.last("_begun", ignorenulls=True).over(earlier).alias("_carried"),
+        F.when(F.last("_open").over(whole) > 0, F.max("_begun").over(whole)).alias("_unclosed"),
+    )
+
+
+def _pieces(chunks: DataFrame) -> DataFrame:
+    """The records of each chunk, or the parts of them that lie in it (``_crosses``):
+    ``source_file``, ``line_no`` of the record, ``_chunk``, ``lines`` and ``_text``."""
+    text = F.concat(F.when(F.col("_inside"), '"').otherwise(""), _chunk_text())
+    cut = chunks.select(
+        "source_file", "_chunk", "_inside", "_leaves_open", "_carried", "_unclosed",
+        F.col("_lines")[0]["line_no"].alias("_first"), F.size("_lines").alias("_size"),
+        F.posexplode(F.regexp_extract_all(text, F.lit(NEXT_RECORD), F.lit(0))).alias("_pos", "_piece"),
+    ).withColumn("lines", _line_count(F.col("_piece")))
+    upto = Window.partitionBy("source_file", "_chunk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    cut = cut.withColumn("_upto", F.sum("lines").over(upto))
+    continued = F.col("_inside") & (F.col("_pos") == 0)
+    start = F.when(continued, F.col("_carried")).otherwise(F.col("_first") + F.col("_upto") - F.col("lines"))
+    # Without the quote put before the chunk and the last line feed.
+    plain = F.substring(F.col("_piece"), F.when(continued, 2).otherwise(1),
+                        F.length("_piece") - F.when(continued, 2).otherwise(1))
+    pieces = cut.select(
+        "source_file", start.alias("line_no"), "_chunk", "lines", "_unclosed", plain.alias("_text"),
+        (continued | (F.col("_leaves_open") & (F.col("_upto") == F.col("_size")))).alias("_crosses"),
+    )
+    skipped = ~F.col("_crosses") & (
+        (F.col("_text") == "") | ((F.col("line_no") == 1) & (F.col("_text") == HEADER))
+    )
+    # A record that never closes is only counted, so its text is not carried on.
+    closes = F.col("_unclosed").isNull() | (F.col("line_no") < F.col("_unclosed"))
+    return pieces.where(~skipped).select(
+        "source_file", "line_no", "_chunk", "lines", F.when(closes, F.col("_text")).alias("_text"), "_crosses"
     )
-    states = _apply_prefix(scanned, chunk_key, "line_no", "_state")
-    return states.select("source_file", "line_no", "line", "_chunk", (F.col("_state") == 1).alias("in_quote"))
 
 
 def parse_post_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
@@ -142,47 +166,31 @@ def parse_post_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     Columns: ``source_file``, ``line_no`` (its first line), ``lines`` (how
     many physical lines it took), ``location``, ``post`` and ``reason``
     (null for an accepted record, else ``bad_quote``, ``open_quote`` or
-    ``too_few_fields``). Skipped empty and header lines give no row.
-    A line belongs to the last record start at or before it; that too is
-    found chunk by chunk, with the last start of earlier chunks carried over.
+    ``too_few_fields``). Skipped empty and header lines give no row. The
+    lines of a file are numbered without gaps.
     """
-    states = line_states(lines, chunk_lines)
-    skipped = ~F.col("in_quote") & (
-        (F.col("line") == "") | ((F.col("line_no") == 1) & (F.col("line") == HEADER))
-    )
-    starts = ~F.col("in_quote") & ~skipped
-    owned = states.where(~skipped).withColumn("_start", F.when(starts, F.col("line_no")))
-    chunk_key = ["source_file", "_chunk"]
-    upto = Window.partitionBy(*chunk_key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy("source_file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        owned.groupBy(*chunk_key).agg(F.max("_start").alias("_last"))
-        .select(*chunk_key, F.max("_last").over(earlier).alias("_carry"))
-    )
-    owned = owned.withColumn("_local", F.last("_start", ignorenulls=True).over(upto))
-    owned = owned.join(carried, chunk_key).withColumn("_rec", F.coalesce("_local", "_carry"))
-    records = owned.groupBy("source_file", "_rec").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
-            "\n",
-        ).alias("_text"),
+    chunks = _chunks(lines, chunk_lines)
+    placed = chunks.join(_chunk_edges(chunks), ["source_file", "_chunk"])
+    within = _pieces(placed).where(~F.col("_crosses")).select("source_file", "line_no", "lines", "_text")
+    parts = F.array_sort(F.collect_list(F.when(F.col("_text").isNotNull(), F.struct("_chunk", "_text"))))
+    crossing = (
+        _pieces(placed.where(F.col("_inside") | F.col("_leaves_open"))).where("_crosses")
+        .groupBy("source_file", "line_no").agg(F.sum("lines").alias("lines"), parts.alias("_parts"))
+        .select("source_file", "line_no", "lines", F.when(
+            F.size("_parts") > 0, F.array_join(F.transform("_parts", lambda x: x["_text"]), "\n")).alias("_text"))
     )
     text = F.col("_text")
     complete = text.rlike(COMPLETE)
     reason = (
-        F.when(complete & text.rlike(TWO_FIELDS), F.lit(None).cast("string"))
-        .when(complete, F.lit("too_few_fields"))
-        .when(text.rlike(OPEN_AT_END), F.lit("open_quote"))
-        .otherwise(F.lit("bad_quote"))
+        F.when(text.isNull(), F.lit("open_quote"))
+        .when(~complete, F.lit("bad_quote"))
+        .when(~text.rlike(TWO_FIELDS), F.lit("too_few_fields"))
     )
-    return records.select(
-        "source_file",
-        F.col("_rec").alias("line_no"),
-        "lines",
-        F.when(reason.isNull(), _unquote(F.regexp_extract(text, TWO_FIELDS, 1))).alias("location"),
-        F.when(reason.isNull(), _unquote(F.regexp_extract(text, TWO_FIELDS, 2))).alias("post"),
-        reason.alias("reason"),
+    return within.unionByName(crossing).withColumn("reason", reason).select(
+        "source_file", "line_no", F.col("lines").cast("bigint").alias("lines"),
+        F.when(F.col("reason").isNull(), _unquote(F.regexp_extract(text, TWO_FIELDS, 1))).alias("location"),
+        F.when(F.col("reason").isNull(), _unquote(F.regexp_extract(text, TWO_FIELDS, 2))).alias("post"),
+        "reason",
     )
 
 
