@@ -104,37 +104,29 @@ def _fm_registers_fn(keys: list[str], value: str, seeds: np.ndarray):
             order = np.argsort(codes, kind="stable")
             codes_sorted = codes[order]
             starts = np.flatnonzero(np.r_[True, codes_sorted[1:] != codes_sorted[:-1]])
-            best = np.maximum.reduceat(z[order], starts, axis=0)
-            first_rows = batch.iloc[order[starts]][keys].reset_index(drop=True)
-            g, s = np.nonzero(best > 0)
-            out = first_rows.iloc[g].reset_index(drop=True)
-            out["seed"] = s.astype(np.int32)
-            out["z"] = best[g, s].astype(np.int32)
-            # One marker row per group (seed -1) keeps groups whose registers are all 0.
-            marker = first_rows.copy()
-            marker["seed"] = np.int32(-1)
-            marker["z"] = np.int32(0)
-            yield pd.concat([out, marker], ignore_index=True)
+            out = batch.iloc[order[starts]][keys].reset_index(drop=True)
+            out["registers"] = list(np.maximum.reduceat(z[order], starts, axis=0).astype(np.int8))
+            yield out
 
     return run
 
 
 def fm_registers(df: DataFrame, by: list[str], value: str,
                  groups: int = FM_GROUPS, group_size: int = FM_GROUP_SIZE) -> DataFrame:
-    """Flajolet-Martin registers: per group of ``by`` and seed, the maximum trailing zeros.
+    """Flajolet-Martin registers: per group of ``by``, an array with the maximum trailing
+    zeros for every seed.
 
     Each Arrow batch drops repeated (group, value) pairs, hashes the rest once
-    for all seeds and keeps its own per-seed maxima, so the shuffle carries
-    partial registers rather than one row per value and seed. Registers of
-    0 are not emitted; later steps treat a missing register as 0. Seed -1
-    holds a 0 for every group seen, so no group with values is lost.
+    for all seeds and gives one row per group. Spark merges those rows with
+    built-in maxima before and after the shuffle, so at most one row per
+    group and task is shuffled, and a streaming job keeps one row per group in state.
     """
-    seeds = np.arange(groups * group_size, dtype=np.int64)
-    fields = [df.schema[c] for c in by]
-    schema = T.StructType(fields + [T.StructField("seed", T.IntegerType(), False),
-                                    T.StructField("z", T.IntegerType(), False)])
-    partial = df.select(*by, value).mapInPandas(_fm_registers_fn(list(by), value, seeds), schema)
-    return partial.groupBy(*by, "seed").agg(F.max("z").alias("z"))
+    count = groups * group_size
+    schema = T.StructType([df.schema[c] for c in by] + [T.StructField("registers", T.ArrayType(T.ByteType()), False)])
+    fn = _fm_registers_fn(list(by), value, np.arange(count, dtype=np.int64))
+    maxima = ", ".join(f"max(registers[{seed}])" for seed in range(count))
+    partial = df.select(*by, value).mapInPandas(fn, schema)
+    return partial.groupBy(*by).agg(F.expr(f"array({maxima})").alias("registers"))
 
 
 def fm_estimate(registers: DataFrame, by: list[str], out: str = "distinct_phrases",
@@ -142,19 +134,14 @@ def fm_estimate(registers: DataFrame, by: list[str], out: str = "distinct_phrase
     """Combine registers: mean of each block of ``group_size`` seeds, median of the
     ``groups`` means, and ``floor(2 ** median)``.
     """
-    blocks = registers.groupBy(*by, F.floor(F.col("seed") / group_size).alias("_g")).agg(
-        (F.sum("z") / F.lit(float(group_size))).alias("_mean")
-    )
-    # At most ``groups`` means per group; the seed -1 marker block is left out.
-    means = blocks.groupBy(*by).agg(
-        F.collect_list(F.when(F.col("_g") >= 0, F.col("_mean"))).alias("_means")
-    )
-    padded = F.sort_array(
-        F.concat(F.col("_means"), F.array_repeat(F.lit(0.0), F.lit(groups) - F.size("_means")))
-    )
-    median = F.element_at(padded, groups // 2 + 1) if groups % 2 else (
-        (F.element_at(padded, groups // 2) + F.element_at(padded, groups // 2 + 1)) / 2
-    )
+    def block_mean(start):
+        block = F.slice("registers", start, group_size)
+        return F.aggregate(block, F.lit(0), lambda total, z: total + z) / F.lit(float(group_size))
+
+    means = registers.select(*by, F.array_sort(F.transform(
+        F.sequence(F.lit(1), F.lit(groups * group_size), F.lit(group_size)), block_mean)).alias("_means"))
+    # For an even number of means, the two in the middle are averaged.
+    median = (F.element_at("_means", (groups + 1) // 2) + F.element_at("_means", groups // 2 + 1)) / 2
     return means.select(*by, F.floor(F.pow(F.lit(2.0), median)).cast("bigint").alias(out))
 
 

@@ -4,7 +4,8 @@ The feed is read with the file source in delivery order. Redeliveries are
 dropped with keyed state on ``post_id`` (no watermark: a copy may come any
 time later), aggregations keep their running values in state, and results
 go to tables in the shared folder: append-only file sinks for row streams,
-and ``foreachBatch`` rewrites for running aggregates. Each job here runs
+``foreachBatch`` rewrites for small running aggregates, and added versions of
+the changed groups where there are many (words, locations). Each job here runs
 until everything available is processed (``availableNow``) and returns the
 table it wrote; started with another trigger, the same plan runs forever.
 """
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.functions.murmur import floor_mod, murmur3_32
-from sparktally.functions.text import MARKER_CLASSES
 from sparktally.functions.time import utc_day
 from sparktally.operators import markers as mk
 from sparktally.operators import words as wd
@@ -65,6 +65,21 @@ def write_running(aggregate: DataFrame, table: str, checkpoint: str, finish=lamb
     _run(aggregate.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
+def write_running_counts(counts: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep ``counts`` in state and add only the groups that changed to ``table``, per batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is repeated after a failure replaces its own rows.
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def latest_counts(spark: SparkSession, table: str, key: str, count: str) -> DataFrame:
+    """The current ``count`` of every ``key`` of a table of :func:`write_running_counts`.
+    Running counts only grow, so the largest is the latest."""
+    return spark.read.parquet(table).groupBy(key).agg(F.max(count).alias(count))
+
+
 def ingest_feed(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
     """Write the feed ``stream`` into ``folder``/posts, one row per post_id."""
     append_distinct_posts(stream, f"{folder}/posts", f"{folder}/checkpoint")
@@ -117,8 +132,8 @@ def merge_posts_table(spark: SparkSession, base: str, batches: int = 4) -> DataF
 def running_word_count(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
     """Keep word counts of the feed ``stream`` (each post once) in state; table in ``folder``/counts."""
     counts = wd.word_count(stream.dropDuplicates(["post_id"]).select("post"))
-    write_running(counts, f"{folder}/counts", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/counts")
+    write_running_counts(counts, f"{folder}/counts", f"{folder}/checkpoint")
+    return latest_counts(spark, f"{folder}/counts", "word", "count")
 
 
 def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
@@ -165,8 +180,8 @@ def stream_rejected_locations(spark: SparkSession, base: str, folder: str | None
     posts = read_feed_table_stream(spark, base).select("post_id", "location").dropDuplicates(["post_id"])
     rejected = posts.join(allowed_keys(read_place_list(spark, base)).withColumn("listed", F.lit(True)), "location", "left")
     counts = rejected.where("listed is null").groupBy("location").agg(F.count(F.lit(1)).alias("posts"))
-    write_running(counts, f"{folder}/counts", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/counts")
+    write_running_counts(counts, f"{folder}/counts", f"{folder}/checkpoint")
+    return latest_counts(spark, f"{folder}/counts", "location", "posts")
 
 
 def _bloom_bits(spark: SparkSession, keys: DataFrame, num_bits: int) -> np.ndarray:
@@ -204,8 +219,7 @@ def _fm_report(by: list[str], zero_fill: bool):
         estimate = fm_estimate(registers, by, "distinct_phrases")
         if not zero_fill:
             return estimate
-        classes = registers.sparkSession.createDataFrame([(m,) for m in MARKER_CLASSES], "marker string")
-        return mk.zero_fill(estimate, classes, "marker", ["distinct_phrases"])
+        return mk.zero_fill(estimate, mk.marker_classes(registers.sparkSession), "marker", ["distinct_phrases"])
 
     return finish
 
