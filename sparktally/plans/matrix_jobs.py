@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparktally.operators import matrix as mx
+from sparktally.operators.mapreduce import MapReduceJob
 from sparktally.storage import run_folder, table_path
 
 MATRIX_ENTRIES_SCHEMA = T.StructType(
@@ -85,35 +86,42 @@ def grid_gram_product(spark: SparkSession, base: str) -> DataFrame:
     return mx.gram_product(dense_to_sparse(spark, base))
 
 
-def map_reduce_matrix_product(spark: SparkSession, base: str, reduce_tasks: int | None = None) -> DataFrame:
-    """The labelled product as a map/reduce job with Column-expressed map and reduce.
+class MatrixProductJob(MapReduceJob):
+    """Products of labelled matrices with a Python mapper and reducer.
 
-    Map: each valid A entry is sent to every output cell of its row and each
-    B entry to every cell of its column (``explode`` in the JVM). Reduce, per
-    cell: add repeated coordinates, then sum ``A[i,j] * B[j,k]`` over the
-    inner indices present on both sides, 0 when none are. The shuffle
-    carries one row per entry and affected cell, as the job defines; for
+    Keys and values are tuples. The mapper sends each A entry to every cell of its row and
+    each B entry to every cell of its column; the reducer multiplies what meets in a cell.
+    """
+
+    key_type = T.StructType([T.StructField(name, T.LongType()) for name in (*mx.PRODUCT_KEY, "i", "k")])
+    value_type = T.StructType().add("side", T.StringType()).add("inner", T.LongType()).add("v", T.DoubleType())
+    schema = T.StructType(key_type.fields + [T.StructField("value", T.DoubleType())])
+
+    def map(self, key, v):
+        side, rows_a, cols_a, rows_b, cols_b, i, j = key
+        shape = rows_a, cols_a, rows_b, cols_b
+        if side == "A":
+            return (((*shape, i, k), (side, j, v)) for k in range(cols_b))
+        return (((*shape, row, j), (side, i, v)) for row in range(rows_a))
+
+    def reduce(self, cell, values):
+        # Entries that repeat a coordinate add up before they are multiplied.
+        operands = {"A": {}, "B": {}}
+        for side, inner, v in values:
+            operands[side][inner] = operands[side].get(inner, 0.0) + v
+        a, b = operands["A"], operands["B"]
+        return *cell, float(sum(a[inner] * b[inner] for inner in sorted(a.keys() & b.keys())))
+
+
+def map_reduce_matrix_product(spark: SparkSession, base: str, map_tasks: int | None = None,
+                              reduce_tasks: int | None = None) -> DataFrame:
+    """The labelled product as a user map/reduce job over the valid entries.
+
+    It shuffles one row per entry and affected cell, as the job defines; for
     large products :func:`labelled_matrix_product` shuffles each entry once.
     """
-    valid = decode_matrix_entries(spark, base)
-    a_side = valid.where(F.col("side") == "A").select(
-        *mx.PRODUCT_KEY, "i", mx.along("cols_b").alias("k"),
-        F.lit("A").alias("side"), F.col("j").alias("inner"), "v",
-    )
-    b_side = valid.where(F.col("side") == "B").select(
-        *mx.PRODUCT_KEY, mx.along("rows_a").alias("i"), F.col("j").alias("k"),
-        F.lit("B").alias("side"), F.col("i").alias("inner"), "v",
-    )
-    pairs = a_side.unionByName(b_side)
-    if reduce_tasks:
-        pairs = pairs.repartition(reduce_tasks, *mx.PRODUCT_KEY, "i", "k")
-    per_inner = pairs.groupBy(*mx.PRODUCT_KEY, "i", "k", "inner").agg(
-        F.sum(F.when(F.col("side") == "A", F.col("v"))).alias("a"),
-        F.sum(F.when(F.col("side") == "B", F.col("v"))).alias("b"),
-    )
-    cells = per_inner.groupBy(*mx.PRODUCT_KEY, "i", "k").agg(
-        F.coalesce(F.sum(F.col("a") * F.col("b")), F.lit(0.0)).alias("value")
-    )
+    entries = decode_matrix_entries(spark, base).select(F.struct("side", *mx.PRODUCT_KEY, "i", "j").alias("key"), "v")
+    cells = MatrixProductJob(map_tasks, reduce_tasks).run(entries, "key", "v")
     return cells.select(
         F.format_string("AxB:%d,%d", F.col("rows_a"), F.col("cols_b")).alias("label"),
         *mx.PRODUCT_KEY, "i", "k", "value",
