@@ -6,6 +6,8 @@ inside whole-stage code generation and never ship text to Python.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,6 @@ WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 #   OH    any token starting with oh or ah
 #   SIGH  any token starting with ugh; or sigh, sighed, sighing, sighs, uh, then P
 #   UM    any token starting with um; or h then one or more m, or huh, then P
-MARKER_CLASSES = ("MM", "OH", "SIGH", "UM")
 _TOKEN_END = r"\n?(?= |\z)"
 MARKER_TOKEN_PATTERNS = {
     "MM": r"m{2,}[.,!?]*" + _TOKEN_END,
@@ -31,14 +32,6 @@ MARKER_TOKEN_PATTERNS = {
     "SIGH": r"(?:ugh|(?:sigh(?:ed|ing|s)?|uh)[.,!?]*" + _TOKEN_END + ")",
     "UM": r"(?:um|(?:hm+|huh)[.,!?]*" + _TOKEN_END + ")",
 }
-# One scan finds the leftmost token (tokens are split at single spaces) that
-# belongs to any class: group 1 is the text before it, group 2 the whole token.
-FIRST_MARKER_PATTERN = (
-    r"(?su)\A(.*?)(?:\A|(?<= ))((?i:"
-    + "|".join(MARKER_TOKEN_PATTERNS[name] for name in MARKER_CLASSES)
-    + r")[^ ]*)"
-)
-
 # Phrases hold up to this many tokens after the marker.
 PHRASE_WIDTH = 3
 # Text that stands for "no token follows the marker".
@@ -53,24 +46,26 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), WHITESPACE_RUN, -1), "")
 
 
-def marker_class(token: Column) -> Column:
+def marker_class(token: Column, patterns: Mapping[str, str] = MARKER_TOKEN_PATTERNS) -> Column:
     """Class of a token already known to be a marker (first class that matches)."""
-    result = None
-    for name in MARKER_CLASSES:
-        test = token.rlike(r"(?isu)\A" + MARKER_TOKEN_PATTERNS[name])
-        result = F.when(test, F.lit(name)) if result is None else result.when(test, F.lit(name))
-    return result
+    tests = [F.when(token.rlike(r"(?isu)\A(?:" + pattern + ")"), name) for name, pattern in patterns.items()]
+    return F.coalesce(*tests)
 
 
-def text_before_marker(text: Column) -> Column:
+def text_before_marker(text: Column, patterns: Mapping[str, str] = MARKER_TOKEN_PATTERNS) -> Column:
     """The text before the first marker token (empty when the marker starts the text
-    or when there is none): the one full scan of the text."""
-    return F.regexp_extract(text, FIRST_MARKER_PATTERN, 1)
+    or when there is none): the one full scan of the text.
+
+    ``patterns`` gives each class the Java regular expression that the start of its
+    tokens matches, without capturing groups; tokens are split at single spaces.
+    """
+    first = r"(?su)\A(.*?)(?:\A|(?<= ))(?i:" + "|".join(patterns.values()) + ")"
+    return F.regexp_extract(text, first, 1)
 
 
 def token_at(text: Column, before: Column) -> Column:
     """The token that starts right after ``before`` (up to the next space)."""
-    return F.regexp_extract(F.substring(text, F.length(before) + 1, 1 << 30), r"\A[^ ]*", 0)
+    return F.regexp_extract(F.substring(text, F.length(before) + 1, F.length(text)), r"\A[^ ]*", 0)
 
 
 def marker_position(before: Column) -> Column:
@@ -82,7 +77,7 @@ def following_tokens(text: Column, before: Column, token: Column) -> Column:
     """Up to three tokens after the marker, joined by single spaces; ``null`` text
     when the marker is the last token. Empty tokens count."""
     consumed = F.length(before) + F.length(token)
-    after = F.substring(text, consumed + 2, 1 << 30)
+    after = F.substring(text, consumed + 2, F.length(text))
     return F.when(consumed >= F.length(text), F.lit(NO_PHRASE)).otherwise(
         F.array_join(F.slice(F.split(after, " ", PHRASE_WIDTH + 1), 1, PHRASE_WIDTH), " ")
     )

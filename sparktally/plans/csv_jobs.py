@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparktally.functions.text import MARKER_TOKEN_PATTERNS
 from sparktally.operators import markers as mk
 from sparktally.operators import words as wd
 from sparktally.plans.phrase_estimates import distinct_phrases
-from sparktally.sources.places import allowed_keys, read_place_list
+from sparktally.sources.places import allowed_keys, read_place_csv, read_place_list
 from sparktally.sources.post_csv import (
+    PARSED_SCHEMA,
     accepted_records,
     parse_post_lines,
+    read_post_csv_folder,
     read_post_lines,
     rejected_records,
 )
@@ -29,25 +32,27 @@ def parsed_post_csv(spark: SparkSession, base: str) -> DataFrame:
     return parse_post_lines(read_post_lines(spark, base))
 
 
-def saved_post_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Parse the raw lines once and save every record in the shared folder, accepted
-    and quarantined side by side (partitioned by ``outcome``); return the saved table.
+def save_parsed(spark: SparkSession, parsed: DataFrame) -> DataFrame:
+    """Save every record in the shared folder, accepted and quarantined side by side
+    (partitioned by ``outcome``); return the saved table.
 
     Jobs that use the records twice read this table instead of parsing again.
     """
     folder = run_folder(spark, "post_csv")
-    parsed = parsed_post_csv(spark, base).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
-    )
-    parsed.write.partitionBy("outcome").parquet(folder)
-    return spark.read.parquet(folder)
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
+    parsed.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    return spark.read.schema(f"{PARSED_SCHEMA}, outcome string").parquet(folder)
+
+
+def saved_records(spark: SparkSession, parsed: DataFrame) -> DataFrame:
+    """The accepted records of ``parsed``, saved beside the quarantined ones."""
+    return accepted_records(save_parsed(spark, parsed).where(F.col("outcome") == "accepted"))
 
 
 def read_post_csv(spark: SparkSession, base: str) -> DataFrame:
     """Parse the raw lines into records; rejected records go to a quarantine table.
     Returns the accepted records of the saved table."""
-    saved = saved_post_csv(spark, base)
-    return accepted_records(saved.where(F.col("outcome") == "accepted"))
+    return saved_records(spark, parsed_post_csv(spark, base))
 
 
 def post_csv_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -83,6 +88,15 @@ def distinct_phrases_per_marker(spark: SparkSession, base: str) -> DataFrame:
     return distinct_phrases(records, keys, membership="bloom", method="fm")
 
 
+def distinct_phrases_from_files(spark: SparkSession, posts: str, places: str,
+                                patterns: mk.Patterns = MARKER_TOKEN_PATTERNS) -> DataFrame:
+    """The same report from plain CSV files: ``posts`` (location, post) and ``places``
+    (city, area), with the marker classes that ``patterns`` defines."""
+    records = saved_records(spark, read_post_csv_folder(spark, posts))
+    keys = allowed_keys(read_place_csv(spark, places))
+    return distinct_phrases(records, keys, membership="bloom", method="fm", patterns=patterns)
+
+
 def distinct_phrases_per_marker_exact(spark: SparkSession, base: str) -> DataFrame:
     """Exact occurrences and distinct phrases per class over CSV posts from allowed
     locations (exact key match); all four classes, zero-filled."""

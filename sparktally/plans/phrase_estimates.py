@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparktally.functions.text import MARKER_TOKEN_PATTERNS
 from sparktally.operators import markers as mk
 from sparktally.operators.sketches import BLOOM_BITS, BLOOM_HASHES, bloom_build, bloom_semi_join, fm_distinct
 
@@ -21,12 +22,14 @@ METHODS = ("fm", "hll", "exact")
 
 def distinct_phrases(posts: DataFrame, keys: DataFrame, membership: str = "bloom", method: str = "fm",
                      location: str = "location", text: str = "post", num_bits: int = BLOOM_BITS,
-                     num_hashes: int = BLOOM_HASHES, rsd: float = 0.01) -> DataFrame:
+                     num_hashes: int = BLOOM_HASHES, rsd: float = 0.01,
+                     patterns: mk.Patterns = MARKER_TOKEN_PATTERNS) -> DataFrame:
     """Distinct phrases per marker class over ``posts`` whose ``location`` is allowed by
     ``keys`` (a one-column ``location`` table): ``marker``, ``distinct_phrases``.
 
     ``fm`` and ``exact`` give whole numbers; ``hll`` gives HyperLogLog++
-    estimates with relative standard deviation ``rsd``, as doubles.
+    estimates with relative standard deviation ``rsd``, as doubles. ``patterns``
+    defines the classes; each gets a row, 0 where it has no phrase.
     """
     if membership not in MEMBERSHIP or method not in METHODS:
         raise ValueError(f"membership must be one of {MEMBERSHIP} and method one of {METHODS}")
@@ -36,7 +39,7 @@ def distinct_phrases(posts: DataFrame, keys: DataFrame, membership: str = "bloom
                                    num_bits, num_hashes)
     else:
         admitted = posts.join(keys, location, "left_semi")
-    phrases = mk.following_phrase(admitted, text=text, keep=())
+    phrases = mk.following_phrase(admitted, text, (), patterns)
     if method == "fm":
         counts = fm_distinct(phrases, ["marker"], "phrase", "distinct_phrases")
     elif method == "hll":
@@ -45,6 +48,6 @@ def distinct_phrases(posts: DataFrame, keys: DataFrame, membership: str = "bloom
         )
     else:
         counts = phrases.groupBy("marker").agg(F.count_distinct("phrase").alias("distinct_phrases"))
-    filled = mk.marker_classes(posts.sparkSession).join(counts, "marker", "left")
+    filled = mk.marker_classes(posts.sparkSession, patterns).join(counts, "marker", "left")
     zero = F.lit(0.0) if method == "hll" else F.lit(0).cast("bigint")
     return filled.select("marker", F.coalesce("distinct_phrases", zero).alias("distinct_phrases"))

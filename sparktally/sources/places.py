@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparktally.sources.post_csv import accepted_records, read_post_csv_folder
 from sparktally.storage import table_path
 
 PLACE_LIST_SCHEMA = T.StructType(
@@ -27,6 +28,13 @@ def read_place_list(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(PLACE_LIST_SCHEMA).parquet(table_path(base, "place_list"))
 
 
+def read_place_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``city`` and ``area`` from headerless CSV files: the first two fields of each record,
+    quoted as in post files; further fields are ignored and malformed records left out."""
+    records = accepted_records(read_post_csv_folder(spark, path))
+    return records.select(F.col("location").alias("city"), F.col("post").alias("area"))
+
+
 def allowed_keys(places: DataFrame, sep: str = ",") -> DataFrame:
     """Distinct location keys ``city || sep || area``; rows without an area give none."""
     return (

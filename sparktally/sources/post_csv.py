@@ -55,6 +55,7 @@ COMPLETE = r"\A" + _RECORD + r"\z"
 # The first two fields of a complete record.
 TWO_FIELDS = r"(?s)\A(" + _FIELD + "),(" + _FIELD + r")(?:,.*)?\z"
 
+PARSED_SCHEMA = "source_file string, line_no bigint, lines bigint, location string, post string, reason string"
 RECORD_COLUMNS = ["source_file", "line_no", "location", "post"]
 REJECT_COLUMNS = ["source_file", "line_no", "lines", "reason"]
 

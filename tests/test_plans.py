@@ -22,8 +22,11 @@ def test_marker_jobs_stay_in_the_jvm(spark, small):
         assert "Python" not in plan and "MapInPandas" not in plan
 
 
-def test_csv_parse_has_no_python(spark, small):
-    assert "Python" not in _plan(csv_jobs.csv_posts(spark, small))
+def test_csv_parse_has_no_python_and_reads_the_lines_once(spark, small):
+    posts = csv_jobs.csv_posts(spark, small)
+    posts.collect()
+    plan = _plan(posts).split("Initial Plan")[0]
+    assert "Python" not in plan and plan.count("Scan parquet") == 1
 
 
 def test_products_and_sets_have_no_cartesian_product(spark, small):
