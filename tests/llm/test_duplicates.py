@@ -142,6 +142,25 @@ def test_repeated_passages(spark):
         assert start <= r.first_word and r.end_word <= start + 51 and r.end_word - r.first_word >= 24
 
 
+def _some_words(draw, n):
+    return " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+
+
+def _left_over(docs, rows):
+    """Words of each text without the stretches that are not kept."""
+    gone = {(r.doc_id, at) for r in rows if not r.kept for at in range(r.first_word, r.end_word)}
+    return {i: [w for at, w in enumerate((text or "").split()) if (i, at) not in gone] for i, text in docs}
+
+
+def test_every_copy_of_a_passage_is_found(spark):
+    draw = random.Random(5)
+    shared = _some_words(draw, 60)
+    docs = [(1, shared), (2, " ".join(f"{_some_words(draw, 50)} {shared}" for _ in range(3))), (3, "so " * 500), (4, "so " * 90)]
+    got = repeated_passages(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert sorted(r.first_word // 110 for r in got if r.doc_id == 2) == [0, 1, 2]
+    assert max(r.end_word for r in got if r.doc_id == 3) == 500
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     for job in (exact_duplicates, drop_exact_duplicates, simhash_components, drop_near_duplicates, repeated_passages):
