@@ -161,6 +161,19 @@ def test_every_copy_of_a_passage_is_found(spark):
     assert max(r.end_word for r in got if r.doc_id == 3) == 500
 
 
+def test_removal_leaves_every_passage_once(spark):
+    draw = random.Random(6)
+    whole = _some_words(draw, 200)
+    part = " ".join(whole.split()[:100])
+    docs = [(1, part), (2, whole), (3, f"{_some_words(draw, 9)} {whole}"), (4, f"{whole} {whole}"), (5, None)]
+    got = repeated_passages(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    left = _left_over(docs, got)
+    assert left[1] == part.split()
+    assert left[2][-100:] == whole.split()[100:] and len(left[2]) < 150
+    assert len(left[3]) < 70 and len(left[4]) < 110
+    assert {r.cluster_id for r in got} == {1}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     for job in (exact_duplicates, drop_exact_duplicates, simhash_components, drop_near_duplicates, repeated_passages):
