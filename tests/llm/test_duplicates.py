@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparktally.llm.components import connected_components
 from sparktally.llm.exact_dedup import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates
 from sparktally.llm.passage_dedup import repeated_passages
+from sparktally.llm.similar_paragraphs import similar_paragraphs
 from sparktally.llm.simhash_dedup import (
     drop_near_duplicates,
     fingerprint,
@@ -174,6 +175,32 @@ def test_removal_leaves_every_passage_once(spark):
     assert {r.cluster_id for r in got} == {1}
 
 
+def test_nearly_equal_paragraphs(spark):
+    draw = random.Random(7)
+    docs, copies = [], 30
+    for i in range(copies):
+        line = _some_words(draw, 30 if i % 3 == 0 else 50)
+        edited = line.split()
+        if i % 3:
+            edited[20] = "edited"
+        docs.append((i, f"{_some_words(draw, 40)}\n{line}\n{_some_words(draw, 5)}"))
+        docs.append((100 + i, f" {_some_words(draw, 12)}\n\n {' '.join(edited)}\r\n{_some_words(draw, 60)}"))
+    got = repeated_passages(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    left = _left_over(docs, got)
+    assert [len(left[i]) for i in range(copies)] == [len(text.split()) for i, text in docs if i < copies]
+    assert [len(left[100 + i]) for i in range(copies)] == [72] * copies
+    assert {r.cluster_id for r in got} == set(range(copies))
+
+
+def test_paragraphs_unlike_the_kept_one_stay(spark):
+    draw = random.Random(8)
+    words = _some_words(draw, 100).split()
+    change = lambda *places: " ".join("edited" + str(at) if at in places else word for at, word in enumerate(words))
+    docs = [(1, change(10, 30)), (2, change(30, 50)), (3, change(50, 70, 90)), (4, change(50, 70, 90))]
+    got = similar_paragraphs(spark.createDataFrame(docs, "id bigint, text string"), 24, shard=2).collect()
+    assert {r.id: r.first for r in got} == {1: True, 2: False, 3: True, 4: False}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     for job in (exact_duplicates, drop_exact_duplicates, simhash_components, drop_near_duplicates, repeated_passages):
