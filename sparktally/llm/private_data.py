@@ -82,8 +82,8 @@ TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.DOTALL)
 SEED = re.compile(r"[0-9@]\S*")
 #: Tokens that one entity may have.
 LONGEST = 14
-#: Characters of a stretch, after which it ends with the word.
-STRETCH = 2000
+#: Tokens whose features are held at a time.
+TOKENS_AT_ONCE = 1024
 OUTSIDE = 0
 SEPARATORS = set(" -.()+/")
 
@@ -152,28 +152,39 @@ class SpanField:
             scores[end, end + 1 :] = -np.inf
         return scores
 
-    def best(self, features: np.ndarray, margin: float) -> list[tuple[int, int, int]]:
+    def scored(self, tokens: list[str]) -> Iterator[np.ndarray]:
+        """Potentials of all segments by their last token, some tokens at a time, each seen with its neighbours."""
+        for start in range(0, len(tokens), TOKENS_AT_ONCE):
+            before = max(0, start - LONGEST)
+            end = min(start + TOKENS_AT_ONCE, len(tokens))
+            yield self.potentials(span_features(tokens[before : end + 1]))[start - before : end - before]
+
+    def best(self, tokens: list[str], margin: float) -> list[tuple[int, int, int]]:
         """(first token, end token, kind) of the entities in the best segmentation.
 
         Boundaries and kinds are chosen together by dynamic programming over the entities' last tokens.
         An entity counts only where it beats the same tokens left outside by ``margin``.
         """
-        scores = self.potentials(features)
-        n, kinds = len(scores), len(self.weights)
-        total, back = np.full((n + 1, kinds), -np.inf), np.zeros((n + 1, kinds, 2), np.int64)
+        n, kinds = len(tokens), len(self.weights)
+        total, back = np.full((n + 1, kinds), -np.inf), np.zeros((n + 1, kinds, 3), np.int8)
+        outside = np.zeros(n + 1)
         total[0, OUTSIDE] = 0
-        for end in range(1, n + 1):
-            longest = min(LONGEST, end)
-            before = total[end - longest : end][::-1, :, None] + self.follow
-            own = before.max(1) + scores[end - 1, :longest]
-            size = own.argmax(0)
-            total[end] = own[size, np.arange(kinds)]
-            back[end, :, 0], back[end, :, 1] = size + 1, before.argmax(1)[size, np.arange(kinds)]
-        outside = np.concatenate(([0], np.cumsum(scores[:, 0, OUTSIDE] + self.follow[OUTSIDE, OUTSIDE])))
-        found, end, kind = [], n, int(total[n].argmax())
+        end, every = 0, np.arange(kinds)
+        for scores in self.scored(tokens):
+            outside[end + 1 : end + 1 + len(scores)] = outside[end] + np.cumsum(scores[:, 0, OUTSIDE] + self.follow[OUTSIDE, OUTSIDE])
+            for score in scores:
+                end += 1
+                longest = min(LONGEST, end)
+                before = total[end - longest : end][::-1, :, None] + self.follow
+                own = before.max(1) + score[:longest]
+                size = own.argmax(0)
+                total[end] = own[size, every]
+                back[end, :, 0], back[end, :, 1] = size + 1, before.argmax(1)[size, every]
+                back[end, :, 2] = score[size, every] - (outside[end] - outside[end - size - 1]) > margin
+        found, kind = [], int(total[n].argmax())
         while end:
-            size, earlier = back[end, kind].tolist()
-            if kind != OUTSIDE and scores[end - 1, size - 1, kind] - (outside[end] - outside[end - size]) > margin:
+            size, earlier, counts = back[end, kind].tolist()
+            if kind != OUTSIDE and counts:
                 found.append((end - size, end, kind))
             end, kind = end - size, earlier
         return found[::-1]
@@ -275,7 +286,7 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
         first = seed.start()
         while first > max(end, 0) and seed.start() - first < 64 and not text[first - 1].isspace():
             first -= 1
-        if first > end + 2 or end - start > STRETCH:
+        if first > end + 2:
             if end > start:
                 yield start, end
             start = first
@@ -294,7 +305,7 @@ def field_spans(text: str, field: SpanField, margin: float = 2.0) -> list[Span]:
         start -= said[0] != "(" and text[max(0, start - 1) : start] in ("(", "+")
         tokens = TOKEN.findall(text[start:end])
         places = (start + np.cumsum([0, *map(len, tokens)])).tolist()
-        found += [(KINDS[kind - 1], places[a], places[b]) for a, b, kind in field.best(span_features(tokens), margin)]
+        found += [(KINDS[kind - 1], places[a], places[b]) for a, b, kind in field.best(tokens, margin)]
     return found
 
 

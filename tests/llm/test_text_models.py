@@ -128,6 +128,16 @@ def test_personal_data_patterns():
         assert private_data.pattern_spans(text) == _plain_spans(text)
 
 
+def test_long_lists_of_numbers_are_read_whole():
+    field = private_data.trained_field()
+    draw = random.Random(9)
+    # made-up phone numbers
+    numbers = [f"{draw.randint(200, 999)} {draw.randint(200, 999)} {draw.randint(1000, 9999)}" for _ in range(1500)]
+    text = "1234, " + ", ".join(numbers)
+    found = {text[start:end] for kind, start, end in private_data.field_spans(text, field) if kind == "phone"}
+    assert set(numbers) <= found
+
+
 def test_personal_data_field(odd_docs):
     field = private_data.trained_field()
     draw, right, total, wrong = random.Random(8), 0, 0, 0
