@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from sparktally.storage import run_folder, table_path
 
 #: Bytes of text that a worker turns into Python objects or arrays at a time.
 TEXT_AT_ONCE = 4 << 20
+#: Rows that a worker puts into one record batch.
+ROWS_AT_ONCE = 1024
 
 
 def documents(spark, folder: str) -> DataFrame:
@@ -45,3 +48,10 @@ def parts(
 def crc_fold(id_column: str, folds: int) -> Column:
     """Stable fold of a row: CRC-32 of its id written as text, modulo ``folds`` (null for no id)."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
+
+
+def record_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The tuples ``rows`` as record batches of ``size`` rows."""
+    rows = iter(rows)
+    while held := list(islice(rows, size)):
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*held, strict=True), schema.types)), schema=schema)
