@@ -25,12 +25,12 @@ WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 #   OH    any token starting with oh or ah
 #   SIGH  any token starting with ugh; or sigh, sighed, sighing, sighs, uh, then P
 #   UM    any token starting with um; or h then one or more m, or huh, then P
-_TOKEN_END = r"\n?(?= |\z)"
+TOKEN_END = r"\n?(?= |\z)"
 MARKER_TOKEN_PATTERNS = {
-    "MM": r"m{2,}[.,!?]*" + _TOKEN_END,
+    "MM": r"m{2,}[.,!?]*" + TOKEN_END,
     "OH": r"[oa]h",
-    "SIGH": r"(?:ugh|(?:sigh(?:ed|ing|s)?|uh)[.,!?]*" + _TOKEN_END + ")",
-    "UM": r"(?:um|(?:hm+|huh)[.,!?]*" + _TOKEN_END + ")",
+    "SIGH": r"(?:ugh|(?:sigh(?:ed|ing|s)?|uh)[.,!?]*" + TOKEN_END + ")",
+    "UM": r"(?:um|(?:hm+|huh)[.,!?]*" + TOKEN_END + ")",
 }
 # Phrases hold up to this many tokens after the marker.
 PHRASE_WIDTH = 3
@@ -46,6 +46,13 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), WHITESPACE_RUN, -1), "")
 
 
+def alike_place(text: Column) -> Column:
+    """A location without the slips people make in it: lower-cased, and without white space
+    at its ends or beside a comma."""
+    space = WHITESPACE_CLASS
+    return F.regexp_replace(F.lower(text), rf"\A{space}+|{space}+\z|{space}++(?=,)|(?<=,){space}+", "")
+
+
 def marker_class(token: Column, patterns: Mapping[str, str] = MARKER_TOKEN_PATTERNS) -> Column:
     """Class of a token already known to be a marker (first class that matches)."""
     tests = [F.when(token.rlike(r"(?isu)\A(?:" + pattern + ")"), name) for name, pattern in patterns.items()]

@@ -72,3 +72,31 @@ def subtract(r: DataFrame, s: DataFrame, column: str = "element") -> DataFrame:
         .where("_only_kept")
         .select(F.col("element").alias(column))
     )
+
+
+def tag_summaries(tagged: DataFrame, tag: str = "tag", items: str = "elements", lg_entries: int = 14) -> DataFrame:
+    """One theta sketch per tag (null is a tag) over its distinct non-null elements: ``tag``, ``summary``.
+
+    A sketch holds up to ``2 ** lg_entries`` hashes, whatever the number of elements.
+    """
+    elements = tagged.select(F.col(tag).alias("tag"), F.explode_outer(items).alias("element"))
+    return elements.groupBy("tag").agg(F.theta_sketch_agg("element", lg_entries).alias("summary"))
+
+
+def merge_tag_summaries(summaries: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """One sketch per tag over the elements of all its ``summaries``."""
+    return summaries.groupBy("tag").agg(F.theta_union_agg("summary", lg_entries).alias("summary"))
+
+
+def tag_overlaps(summaries: DataFrame) -> DataFrame:
+    """For every ordered pair of different tags, estimates of the elements in both and in the first only.
+
+    All pairs are the result itself; each side is one small row per tag.
+    """
+    a = summaries.select(F.col("tag").alias("tag_a"), F.col("summary").alias("_a"))
+    b = summaries.select(F.col("tag").alias("tag_b"), F.col("summary").alias("_b"))
+    return a.join(b, ~F.col("tag_a").eqNullSafe(F.col("tag_b"))).select(
+        "tag_a", "tag_b",
+        F.theta_sketch_estimate(F.theta_intersection("_a", "_b")).cast("double").alias("in_both"),
+        F.theta_sketch_estimate(F.theta_difference("_a", "_b")).cast("double").alias("only_a"),
+    )

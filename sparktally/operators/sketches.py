@@ -121,12 +121,16 @@ def fm_registers(df: DataFrame, by: list[str], value: str,
     built-in maxima before and after the shuffle, so at most one row per
     group and task is shuffled, and a streaming job keeps one row per group in state.
     """
-    count = groups * group_size
     schema = T.StructType([df.schema[c] for c in by] + [T.StructField("registers", T.ArrayType(T.ByteType()), False)])
-    fn = _fm_registers_fn(list(by), value, np.arange(count, dtype=np.int64))
-    maxima = ", ".join(f"max(registers[{seed}])" for seed in range(count))
-    partial = df.select(*by, value).mapInPandas(fn, schema)
-    return partial.groupBy(*by).agg(F.expr(f"array({maxima})").alias("registers"))
+    fn = _fm_registers_fn(list(by), value, np.arange(groups * group_size, dtype=np.int64))
+    return merge_registers(df.select(*by, value).mapInPandas(fn, schema), by, groups, group_size)
+
+
+def merge_registers(registers: DataFrame, by: list[str], groups: int = FM_GROUPS,
+                    group_size: int = FM_GROUP_SIZE) -> DataFrame:
+    """Registers of the union of all values whose registers share a group of ``by``."""
+    maxima = ", ".join(f"max(registers[{seed}])" for seed in range(groups * group_size))
+    return registers.groupBy(*by).agg(F.expr(f"array({maxima})").alias("registers"))
 
 
 def fm_estimate(registers: DataFrame, by: list[str], out: str = "distinct_phrases",

@@ -11,16 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparktally.functions.text import TOKEN_END, alike_place
 from sparktally.operators import markers as mk
 from sparktally.operators.sketches import BLOOM_BITS, BLOOM_HASHES, bloom_build, bloom_passing_keys, bloom_semi_join as semi_join
 from sparktally.operators.sketches import fm_distinct
-from sparktally.plans.reference_sql import DISTINCT_POSTS, marked_posts
+from sparktally.plans.reference_sql import DISTINCT_POSTS, TALK_TESTS, WHITESPACE_RUN_SQL, marked_posts
 from sparktally.sources.feed import distinct_posts, read_post_feed
-from sparktally.sources.places import allowed_keys, place_rejects, read_place_list
+from sparktally.sources.places import allowed_keys, parse_place_csv, place_rejects, read_place_list
 from sparktally.sources.post_csv import read_post_csv_folder, accepted_records, write_post_csv
 from sparktally.storage import run_folder, shared_folder
 
 
+# Interjections of surprise and objection, as an example of marker classes of one's own.
+TALK_PATTERNS = {
+    "ASK": r"[^ ]*\?" + TOKEN_END,
+    "BUT": r"but[.,!?]*" + TOKEN_END,
+    "NOW": r"now[.,!?]*" + TOKEN_END,
+    "WOW": r"wo+w[.,!?]*" + TOKEN_END,
+}
+
+
 def read_place_keys(spark: SparkSession, base: str) -> DataFrame:
     """The allow-list: one row per distinct ``city,area`` key (lazy)."""
     return allowed_keys(read_place_list(spark, base))
@@ -39,6 +49,16 @@ def read_place_list_checked(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/keys")
 
 
+def place_keys_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Build the allow-list from headerless place CSV files in ``path``.
+
+    Every record is saved in the shared folder, those that give no key with their reason; the keys come from there.
+    """
+    folder = run_folder(spark, "place_csv")
+    parse_place_csv(spark, path).write.parquet(folder)
+    return allowed_keys(spark.read.parquet(folder).where("reason is null"))
+
+
 def allow_list_filter(spark: SparkSession, base: str) -> DataFrame:
     """The 500,000-bit, 12-hash filter over the allow-list keys, as its set positions (lazy)."""
     return bloom_build(read_place_keys(spark, base), "location")
@@ -121,6 +141,38 @@ def rejected_locations(spark: SparkSession, base: str) -> DataFrame:
     return counts.join(read_place_keys(spark, base), "location", "left_anti")
 
 
+def recover_near_miss_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Posts whose location misses the allow-list by letter case or stray white space only, with the place meant.
+
+    Where several listed places are alike, the one most posts name exactly is meant, then the first in binary order. Posts
+    are counted per location first, so only distinct locations are compared; each post then finds its
+    location in that short table.
+    """
+    feed = read_post_feed(spark, base).select("post_id", "location").where("location is not null")
+    counts = distinct_posts(feed).groupBy("location").agg(F.count(F.lit(1)).alias("posts"))
+    shared_folder(spark)
+    counts = counts.checkpoint(eager=True)
+    keys = read_place_keys(spark, base)
+    used = keys.join(counts, "location", "left").select(
+        alike_place(F.col("location")).alias("_alike"), F.struct(-F.coalesce("posts", F.lit(0)), "location").alias("_key")
+    )
+    meant = used.groupBy("_alike").agg(F.min("_key")["location"].alias("allowed_location"))
+    missed = counts.join(keys, "location", "left_anti").select("location", alike_place(F.col("location")).alias("_alike"))
+    found = missed.join(meant, "_alike").select("location", "allowed_location")
+    return distinct_posts(feed.join(found, "location")).select("post_id", "location", "allowed_location")
+
+
+def custom_marker_phrases(spark: SparkSession, base: str, patterns: mk.Patterns = TALK_PATTERNS) -> DataFrame:
+    """Posts and distinct following phrases per marker class of ``patterns``, over posts from allowed locations.
+
+    ``patterns`` names each class and gives the regular expression that the start of its tokens matches. A token of
+    several classes belongs to the first; a class without posts gets zeros.
+    """
+    phrases = mk.following_phrase(allowed_feed_posts(spark, base, "post"), keep=(), patterns=patterns)
+    classes = mk.marker_classes(spark, patterns)
+    return mk.zero_fill(mk.exact_phrase_counts(phrases), classes, "marker", ["occurrences", "distinct_phrases"])
+
+
 def distinct_phrases_per_location(spark: SparkSession, base: str) -> DataFrame:
     """Exact posts and distinct phrases per allowed location and marker class."""
     phrases = mk.following_phrase(allowed_feed_posts(spark, base, "post"), keep=("location",))
@@ -161,6 +213,24 @@ REJECTED_LOCATIONS_SQL = f"""
 select location, count(*) as posts from {DISTINCT_POSTS}
 where location is null or location not in ({ALLOWED_KEYS_SQL})
 group by location"""
+_ALIKE = (
+    f"regexp_replace(regexp_replace(lower(location), '^' || {WHITESPACE_RUN_SQL} || '|' || {WHITESPACE_RUN_SQL} || '$', '', 'g'), "
+    f"'(?:' || {WHITESPACE_RUN_SQL} || ')?,(?:' || {WHITESPACE_RUN_SQL} || ')?', ',', 'g')"
+)
+RECOVER_NEAR_MISS_POSTS_SQL = f"""
+with posts as (select post_id, location from {DISTINCT_POSTS}),
+keys as ({ALLOWED_KEYS_SQL}),
+meant as (
+  select {_ALIKE} as alike, location as allowed_location
+  from keys left join (select location, count(*) as n from posts group by location) using (location)
+  qualify row_number() over (partition by alike order by coalesce(n, 0) desc, location) = 1)
+select post_id, location, allowed_location from posts join meant on {_ALIKE} = alike
+where location not in (select location from keys)"""
+CUSTOM_MARKER_PHRASES_SQL = f"""
+select k.marker, count(p.marker) as occurrences, count(distinct phrase) as distinct_phrases
+from (values ('ASK'), ('BUT'), ('NOW'), ('WOW')) k(marker)
+left join {marked_posts(f"({ALLOWED_POSTS_EXACT_SQL})", "post_id", TALK_TESTS)} p on p.marker = k.marker
+group by k.marker"""
 DISTINCT_PHRASES_PER_LOCATION_SQL = f"""
 select location, marker, count(*) as posts, count(distinct phrase) as distinct_phrases
 from {marked_posts(f"({ALLOWED_POSTS_EXACT_SQL})", "location")}

@@ -28,13 +28,18 @@ _MARKER_TESTS = [
     ("SIGH", r"(?is)^(?:ugh|(?:sigh(?:ed|ing|s)?|uh)[.,!?]*\n?$)"),
     ("UM", r"(?is)^(?:um|(?:hm+|huh)[.,!?]*\n?$)"),
 ]
-_CLASS_OF = "case " + " ".join(
-    f"when regexp_matches(t, '{pattern}') then '{name}'" for name, pattern in _MARKER_TESTS
-) + " end"
+# The same for the classes of custom_marker_phrases.
+TALK_TESTS = [
+    ("ASK", r"(?is)\?\n?$"),
+    ("BUT", r"(?is)^but[.,!?]*\n?$"),
+    ("NOW", r"(?is)^now[.,!?]*\n?$"),
+    ("WOW", r"(?is)^wo+w[.,!?]*\n?$"),
+]
 
 
-def marked_posts(source: str, keep: str) -> str:
+def marked_posts(source: str, keep: str, tests: list[tuple[str, str]] = _MARKER_TESTS) -> str:
     """Rows of ``source`` with ``marker``, ``pos`` and ``phrase`` (nulls when no marker)."""
+    cases = " ".join(f"when regexp_matches(t, '{pattern}') then '{name}'" for name, pattern in tests)
     return f"""(
   select {keep}, classes[pos] as marker, pos,
          case when pos is null then null
@@ -42,7 +47,7 @@ def marked_posts(source: str, keep: str) -> str:
               else array_to_string(toks[pos + 1:pos + 3], ' ') end as phrase
   from (
     select *, nullif(list_position(list_transform(classes, lambda c: c is not null), true), 0) as pos
-    from (select *, list_transform(toks, lambda t: {_CLASS_OF}) as classes
+    from (select *, list_transform(toks, lambda t: case {cases} end) as classes
           from (select *, string_split(post, ' ') as toks from {source}))
   )
 )"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparktally.sources.post_csv import accepted_records, read_post_csv_folder
+from sparktally.sources.post_csv import read_post_csv_folder
 from sparktally.storage import table_path
 
 PLACE_LIST_SCHEMA = T.StructType(
@@ -28,11 +28,16 @@ def read_place_list(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(PLACE_LIST_SCHEMA).parquet(table_path(base, "place_list"))
 
 
+def parse_place_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of headerless place CSV files, quoted as in post files: ``source_file``, ``line_no``, ``city``,
+    ``area`` and, for a record without two well-formed fields, the ``reason`` why it gives no key."""
+    records = read_post_csv_folder(spark, path, header=None)
+    return records.select("source_file", "line_no", F.col("location").alias("city"), F.col("post").alias("area"), "reason")
+
+
 def read_place_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``city`` and ``area`` from headerless CSV files: the first two fields of each record,
-    quoted as in post files; further fields are ignored and malformed records left out."""
-    records = accepted_records(read_post_csv_folder(spark, path))
-    return records.select(F.col("location").alias("city"), F.col("post").alias("area"))
+    """``city`` and ``area`` of the well-formed records of headerless place CSV files."""
+    return parse_place_csv(spark, path).where("reason is null").select("city", "area")
 
 
 def allowed_keys(places: DataFrame, sep: str = ",") -> DataFrame:

@@ -131,7 +131,7 @@ def _chunk_edges(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(chunks: DataFrame) -> DataFrame:
+def _pieces(chunks: DataFrame, header: str | None) -> DataFrame:
     """The records of each chunk, or the parts of them that lie in it (``_crosses``):
     ``source_file``, ``line_no`` of the record, ``_chunk``, ``lines`` and ``_text``."""
     text = F.concat(F.when(F.col("_inside"), '"').otherwise(""), _chunk_text())
@@ -151,9 +151,8 @@ def _pieces(chunks: DataFrame) -> DataFrame:
         "source_file", start.alias("line_no"), "_chunk", "lines", "_unclosed", plain.alias("_text"),
         (continued | (F.col("_leaves_open") & (F.col("_upto") == F.col("_size")))).alias("_crosses"),
     )
-    skipped = ~F.col("_crosses") & (
-        (F.col("_text") == "") | ((F.col("line_no") == 1) & (F.col("_text") == HEADER))
-    )
+    is_header = F.lit(False) if header is None else (F.col("line_no") == 1) & (F.col("_text") == header)
+    skipped = ~F.col("_crosses") & ((F.col("_text") == "") | is_header)
     # A record that never closes is only counted, so its text is not carried on.
     closes = F.col("_unclosed").isNull() | (F.col("line_no") < F.col("_unclosed"))
     return pieces.where(~skipped).select(
@@ -161,21 +160,21 @@ def _pieces(chunks: DataFrame) -> DataFrame:
     )
 
 
-def parse_post_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def parse_post_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES, header: str | None = HEADER) -> DataFrame:
     """Every record of the line table, accepted or not.
 
     Columns: ``source_file``, ``line_no`` (its first line), ``lines`` (how
     many physical lines it took), ``location``, ``post`` and ``reason``
     (null for an accepted record, else ``bad_quote``, ``open_quote`` or
-    ``too_few_fields``). Skipped empty and header lines give no row. The
-    lines of a file are numbered without gaps.
+    ``too_few_fields``). Skipped empty lines, and a first line that
+    equals ``header``, give no row. The lines of a file are numbered without gaps.
     """
     chunks = _chunks(lines, chunk_lines)
     placed = chunks.join(_chunk_edges(chunks), ["source_file", "_chunk"])
-    within = _pieces(placed).where(~F.col("_crosses")).select("source_file", "line_no", "lines", "_text")
+    within = _pieces(placed, header).where(~F.col("_crosses")).select("source_file", "line_no", "lines", "_text")
     parts = F.array_sort(F.collect_list(F.when(F.col("_text").isNotNull(), F.struct("_chunk", "_text"))))
     crossing = (
-        _pieces(placed.where(F.col("_inside") | F.col("_leaves_open"))).where("_crosses")
+        _pieces(placed.where(F.col("_inside") | F.col("_leaves_open")), header).where("_crosses")
         .groupBy("source_file", "line_no").agg(F.sum("lines").alias("lines"), parts.alias("_parts"))
         .select("source_file", "line_no", "lines", F.when(
             F.size("_parts") > 0, F.array_join(F.transform("_parts", lambda x: x["_text"]), "\n")).alias("_text"))
@@ -259,6 +258,6 @@ def read_csv_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(F.xxhash64("source_file", "line_no").alias("line_id"), "source_file", "line_no", "line")
 
 
-def read_post_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_post_csv_folder(spark: SparkSession, folder: str, header: str | None = HEADER) -> DataFrame:
     """Parse every CSV file in ``folder`` by the rules above; all records with reasons."""
-    return parse_post_lines(read_csv_folder_lines(spark, folder))
+    return parse_post_lines(read_csv_folder_lines(spark, folder), header=header)

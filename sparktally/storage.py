@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,3 +43,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Path of the parquet table ``name`` inside a data folder."""
     return f"{base.rstrip('/')}/{name}.parquet"
+
+
+def append_batch(rows: DataFrame, table: str, batch: str) -> None:
+    """Add the rows of one named batch to the parquet ``table`` (a folder with a ``batch`` column).
+
+    A batch that was saved completely is not written again, so a repeated run changes nothing.
+    """
+    spark = rows.sparkSession
+    folder = f"{table}/batch={batch}"
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        rows.write.mode("append").parquet(folder)
