@@ -14,12 +14,16 @@ product, each expanded along the other operand's size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRODUCT_KEY = ["rows_a", "cols_a", "rows_b", "cols_b"]
 _LABEL = r"\A([AB]):([0-9]+),([0-9]+):([0-9]+),([0-9]+)\z"
 _MAX_LONG = "9223372036854775807"
+# Cells of a row or column that are listed at a time.
+INDEX_BLOCK = 65_536
 
 
 def _size(group: int) -> Column:
@@ -116,10 +120,15 @@ def sparse_product(valid: DataFrame) -> DataFrame:
     return _label(matmul(a, b, PRODUCT_KEY))
 
 
-def along(size: str) -> Column:
-    """The indices below ``size``, one row each; none for a size of 0."""
-    zero = F.lit(0).cast("bigint")
-    return F.explode(F.when(F.col(size) > 0, F.sequence(zero, F.col(size) - 1)))
+def along(lines: DataFrame, size: str, out: str) -> DataFrame:
+    """``lines`` with one row per index ``out`` below the column ``size``; none for a size of 0.
+
+    Indices are made block by block, so a line of billions of cells never stands in memory as one array.
+    """
+    zero, last = F.lit(0).cast("bigint"), F.col(size) - 1
+    blocks = lines.select("*", F.explode(F.when(last >= 0, F.sequence(zero, F.floor(last / INDEX_BLOCK)))).alias("_block"))
+    start = F.col("_block") * INDEX_BLOCK
+    return blocks.select(*lines.columns, F.explode(F.sequence(start, F.least(start + (INDEX_BLOCK - 1), last))).alias(out))
 
 
 def _touched_lines(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -137,14 +146,50 @@ def labelled_product(valid: DataFrame) -> DataFrame:
     """
     a_rows, b_cols = _touched_lines(valid)
     zero = F.lit(0.0).alias("value")
-    by_row = a_rows.select(*PRODUCT_KEY, "i", along("cols_b").alias("k"), zero)
-    by_col = b_cols.select(*PRODUCT_KEY, along("rows_a").alias("i"), "k", zero)
+    by_row = along(a_rows, "cols_b", "k").select(*PRODUCT_KEY, "i", "k", zero)
+    by_col = along(b_cols, "rows_a", "i").select(*PRODUCT_KEY, "i", "k", zero)
     a, b = _operands(valid, PRODUCT_KEY)
     parts = matmul(a, b, PRODUCT_KEY).select(*PRODUCT_KEY, "i", "k", "value")
     cells = parts.unionByName(by_row).unionByName(by_col)
     return _label(cells.groupBy(*PRODUCT_KEY, "i", "k").agg(F.sum("value").alias("value")))
 
 
+def product_changes(old: DataFrame, corrections: DataFrame) -> DataFrame:
+    """What adding ``corrections`` to the entries ``old`` adds to the cells of their labelled products.
+
+    Both hold valid entries; a correction adds to the value at its coordinate, or is a new entry there. With changes dA
+    and dB, (A + dA)(B + dB) differs from AB by dA(B + dB) + A dB, so only cells in a changed row of A or a
+    changed column of B are computed. Cells of rows and columns that held nothing before are there too, with 0 if
+    nothing matches. Columns: the product's sizes, ``i``, ``k`` and ``value``.
+    """
+    a, _ = _operands(old, PRODUCT_KEY)
+    _, b = _operands(old.unionByName(corrections), PRODUCT_KEY)
+    changed_a, changed_b = _operands(corrections, PRODUCT_KEY)
+    had_rows, had_cols = _touched_lines(old)
+    new_rows, new_cols = _touched_lines(corrections)
+    zero = F.lit(0.0).alias("value")
+    cells = [
+        matmul(changed_a, b, PRODUCT_KEY),
+        matmul(a, changed_b, PRODUCT_KEY),
+        along(new_rows.join(had_rows, [*PRODUCT_KEY, "i"], "left_anti"), "cols_b", "k").select(*PRODUCT_KEY, "i", "k", zero),
+        along(new_cols.join(had_cols, [*PRODUCT_KEY, "k"], "left_anti"), "rows_a", "i").select(*PRODUCT_KEY, "i", "k", zero),
+    ]
+    return reduce(DataFrame.unionByName, cells).groupBy(*PRODUCT_KEY, "i", "k").agg(F.sum("value").alias("value"))
+
+
+def updated_cells(product: DataFrame, changes: DataFrame) -> DataFrame:
+    """Cells of a saved ``product`` that ``changes`` alter, with ``old_value`` and ``new_value``.
+
+    A cell that the product didn't have yet has no old value.
+    """
+    cell = [*PRODUCT_KEY, "i", "k"]
+    before = product.select(*cell, F.col("value").alias("old_value"), F.lit(True).alias("_held"))
+    both = changes.join(before, cell, "left").where((F.col("value") != 0) | F.col("_held").isNull())
+    return _label(both.withColumn("value", F.struct(
+        "old_value", (F.coalesce("old_value", F.lit(0.0)) + F.col("value")).alias("new_value")
+    ))).select("label", *cell, "value.*")
+
+
 def product_inventory(valid: DataFrame) -> DataFrame:
     """Per product: valid A and B entries, touched cells and matched cells.
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparktally.operators import matrix as mx
 from sparktally.operators.mapreduce import MapReduceJob
-from sparktally.storage import run_folder, table_path
+from sparktally.storage import append_batch, run_folder, table_path
 
 MATRIX_ENTRIES_SCHEMA = T.StructType(
     [
@@ -71,6 +71,47 @@ def labelled_matrix_product(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/product")
 
 
+def save_product(valid: DataFrame, table: str) -> None:
+    """Save the labelled products of ``valid`` entries as the first version of ``table``."""
+    append_batch(mx.labelled_product(valid), table, "0")
+
+
+def current_product(spark: SparkSession, table: str) -> DataFrame:
+    """The saved products with all updates applied: the last version of each cell."""
+    versions = spark.read.parquet(table)
+    cell = ["label", *mx.PRODUCT_KEY, "i", "k"]
+    return versions.groupBy(*cell).agg(F.max_by("value", "batch").alias("value"))
+
+
+def update_product(old: DataFrame, corrections: DataFrame, table: str, version: int) -> DataFrame:
+    """Bring the saved products of the entries ``old`` up to date with ``corrections``.
+
+    Writes the changed cells only, as ``version`` of the table (counting from 1), and returns them
+    with their old and new values.
+    """
+    spark = old.sparkSession
+    before = current_product(spark, table) if version > 1 else spark.read.parquet(table).where("batch = 0")
+    changed = run_folder(spark, "changed_cells")
+    mx.updated_cells(before, mx.product_changes(old, corrections)).write.parquet(changed)
+    changed = spark.read.parquet(changed)
+    append_batch(changed.drop("old_value").withColumnRenamed("new_value", "value"), table, str(version))
+    return changed
+
+
+def matrix_product_update(spark: SparkSession, base: str) -> DataFrame:
+    """Cells that change when the repeated entries of the matrix table arrive after the first ones.
+
+    The first entry at a coordinate belongs to the first load, whose products are saved; all further ones are corrections.
+    """
+    folder = run_folder(spark, "matrix_product_update")
+    place = Window.partitionBy("side", *mx.PRODUCT_KEY, "i", "j").orderBy("entry_id")
+    decode_matrix_entries(spark, base).withColumn("late", F.row_number().over(place) > 1).write.parquet(f"{folder}/entries")
+    entries = spark.read.parquet(f"{folder}/entries")
+    first = entries.where("not late")
+    save_product(first, f"{folder}/product")
+    return update_product(first, entries.where("late"), f"{folder}/product", 1)
+
+
 def matrix_product_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Per product: valid entry counts and the sizes of its touched and matched outputs."""
     return mx.product_inventory(decode_matrix_entries(spark, base))
@@ -172,6 +213,15 @@ with {_OPERANDS}
 select 'AxB:' || rows_a || ',' || cols_b as label, rows_a, cols_a, rows_b, cols_b, i, k,
        coalesce(value, 0.0) as value
 from touched left join matched using (rows_a, cols_a, rows_b, cols_b, i, k)"""
+_FIRST_LOAD = """
+  select * from valid
+  qualify row_number() over (partition by side, rows_a, cols_a, rows_b, cols_b, i, j order by entry_id) = 1"""
+_PRODUCT_OF_VALID = LABELLED_MATRIX_PRODUCT_SQL.split(f"valid as ({DECODE_MATRIX_ENTRIES_SQL}),")[1]
+MATRIX_PRODUCT_UPDATE_SQL = f"""
+with old as (with valid as (with valid as ({DECODE_MATRIX_ENTRIES_SQL}) {_FIRST_LOAD}), {_PRODUCT_OF_VALID}),
+new as ({LABELLED_MATRIX_PRODUCT_SQL})
+select label, rows_a, cols_a, rows_b, cols_b, i, k, old.value as old_value, new.value as new_value
+from old join new using (label, rows_a, cols_a, rows_b, cols_b, i, k) where old.value <> new.value"""
 MATRIX_PRODUCT_INVENTORY_SQL = f"""
 with {_OPERANDS},
 entries as (select rows_a, cols_a, rows_b, cols_b, count(*) filter (where side = 'A') as entries_a,
