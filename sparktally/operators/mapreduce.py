@@ -27,8 +27,9 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.functions import udtf
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Rows put into one Arrow batch.
@@ -211,3 +212,25 @@ __all__ = [
     "flat_map", "reduce_groups", "map_reduce", "grouped_aggregate",
     "sum_reducer", "sum_combiner", "keep_if_only", "count_preserving_combiner",
 ]
+
+
+def register_mapper(spark: SparkSession, name: str, mapper: Callable[[], Callable[[Row], Iterable[tuple] | None]],
+                    schema: str) -> None:
+    """Make a user's mapper callable from SQL as the table function ``name``.
+
+    A statement hands it a table, grouped and ordered as it likes::
+
+        select * from name(table(select ...) partition by (...) order by (...))
+
+    ``mapper()`` is called once per group and returns a function that gets the group's rows one by one, in order, and
+    gives zero or more tuples of ``schema`` for each. What it must remember between rows it keeps in its own
+    variables, so a group of any size streams through.
+    """
+    class Mapper:
+        def __init__(self) -> None:
+            self.each = mapper()
+
+        def eval(self, row: Row):
+            yield from self.each(row) or ()
+
+    spark.udtf.register(name, udtf(Mapper, returnType=schema))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparktally.functions.text import MARKER_TOKEN_PATTERNS
 from sparktally.operators import markers as mk
 from sparktally.operators import words as wd
+from sparktally.operators.sketches import bloom_build, bloom_semi_join
 from sparktally.plans.phrase_estimates import distinct_phrases
 from sparktally.sources.places import allowed_keys, read_place_csv, read_place_list
 from sparktally.sources.post_csv import (
@@ -112,6 +113,32 @@ def approx_distinct_phrases_per_marker(spark: SparkSession, base: str) -> DataFr
     return estimate.withColumnRenamed("distinct_phrases", "approx_distinct")
 
 
+def post_file_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What became of the lines of each CSV post file: skipped, rejected, or accepted records, how many of those the
+    allow-list filter admits, and how many of these have a marker.
+
+    Each record and line is counted once; the counts of a file then meet in one small row per file.
+    """
+    raw = read_post_lines(spark, base)
+    lines = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+    parsed = save_parsed(spark, parse_post_lines(raw))
+    accepted = F.col("reason").isNull()
+    taken = parsed.groupBy("source_file").agg(
+        F.sum("lines").alias("taken"), F.sum(F.when(~accepted, F.col("lines"))).alias("rejected_lines"),
+        F.count(F.when(accepted, 1)).alias("records"),
+    )
+    records = accepted_records(parsed.where(F.col("outcome") == "accepted"))
+    keys = allowed_keys(read_place_list(spark, base))
+    admitted = bloom_semi_join(records, "location", bloom_build(keys, "location"))
+    passed = mk.with_markers(admitted.select("source_file", "post")).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("admitted"), F.count("marker").alias("with_marker")
+    )
+    counts = {name: F.coalesce(name, F.lit(0)).cast("bigint") for name in ("taken", "rejected_lines", "records", "admitted", "with_marker")}
+    whole = lines.join(taken, "source_file", "left").join(passed, "source_file", "left").withColumns(counts)
+    skipped = (F.col("lines") - F.col("taken")).alias("skipped_lines")
+    return whole.select("source_file", "lines", skipped, "rejected_lines", "records", "admitted", "with_marker")
+
+
 def top_phrases_per_marker(spark: SparkSession, base: str) -> DataFrame:
     """The ten most frequent phrases per class among CSV posts from allowed locations."""
     return mk.top_phrases(allowed_csv_phrases(spark, base), 10)

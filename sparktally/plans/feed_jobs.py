@@ -215,6 +215,18 @@ HOURLY_MARKER_COUNTS_SQL = f"""
 select date_trunc('hour', posted_at) as window_start, marker, count(*) as posts
 from {marked_posts(DISTINCT_POSTS, 'posted_at')}
 where marker is not null group by 1, 2"""
+LOCATION_BURSTS_SQL = f"""
+with hourly as (
+  select location, epoch_us(posted_at) // 3600000000 as hour, count(*) as posts
+  from {DISTINCT_POSTS} where location is not null group by all),
+busy as (
+  select *, hour - row_number() over (partition by location order by hour) as run
+  from (select *, coalesce(sum(posts) over (partition by location order by hour range between 24 preceding and 1 preceding), 0) as before
+        from hourly)
+  where posts >= 3 and 24 * posts >= 4 * before)
+select location, to_timestamp(min(hour) * 3600) as burst_start, to_timestamp((max(hour) + 1) * 3600) as burst_end,
+       cast(sum(posts) as bigint) as posts
+from busy group by location, run"""
 LATE_ARRIVAL_REPORT_SQL = """
 select cast(posted_at at time zone 'UTC' as date) as day, count(*) as posts,
        count(*) filter (where delay > 3600) as late_posts, max(delay) as max_delay_seconds

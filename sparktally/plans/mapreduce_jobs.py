@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sparktally.functions.text import WHITESPACE_RUN
-from sparktally.operators.mapreduce import flat_map, map_reduce, sum_combiner, sum_reducer
+from sparktally.operators.mapreduce import flat_map, map_reduce, register_mapper, sum_combiner, sum_reducer
+from sparktally.operators.markers import marked_only
+from sparktally.plans.reference_sql import DISTINCT_POSTS, marked_posts
 from sparktally.sources.feed import read_distinct_posts, read_post_feed
 
 # The same 29 white-space characters as the JVM word split, for Python mappers.
@@ -88,3 +90,35 @@ def user_map_reduce(spark: SparkSession, base: str, map_tasks: int | None = None
         "word string, posts bigint", key="post_id", value="post",
         combiner=sum_combiner, map_tasks=map_tasks, reduce_tasks=reduce_tasks,
     )
+
+
+def previous_markers():
+    """SQL mapper: each marked post with its marker and that of the marked post before it in the group."""
+    before = None
+
+    def each(post):
+        nonlocal before
+        yield post.post_id, post.marker, before
+        before = post.marker
+
+    return each
+
+
+def sql_user_mapper(spark: SparkSession, base: str) -> DataFrame:
+    """Each post's marker and the previous one from the same location, by a user mapper called from SQL.
+
+    Posts without a marker would give nothing, so Spark leaves them out before the mapper sees the rest.
+    """
+    register_mapper(spark, "previous_markers", previous_markers, "post_id bigint, marker string, previous_marker string")
+    posts = marked_only(read_distinct_posts(spark, base, "location", "posted_at", "post"), keep=("post_id", "location", "posted_at"))
+    return spark.sql(
+        "select * from previous_markers(table(select post_id, posted_at, location, marker from {posts})"
+        " partition by location order by (posted_at, post_id))",
+        posts=posts,
+    )
+
+
+# DuckDB reference SQL over the raw tables (registered as views under their names).
+SQL_USER_MAPPER_SQL = f"""
+select post_id, marker, lag(marker) over (partition by location order by posted_at, post_id) as previous_marker
+from {marked_posts(DISTINCT_POSTS, "post_id, location, posted_at")} where marker is not null"""

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.murmur import floor_mod, murmur3_32
@@ -26,7 +26,7 @@ from sparktally.operators import words as wd
 from sparktally.operators.sketches import BLOOM_BITS, BLOOM_HASHES, bloom_build, fm_estimate, fm_registers
 from sparktally.sources.feed import POST_FEED_SCHEMA, read_post_feed
 from sparktally.sources.places import allowed_keys, read_place_list
-from sparktally.storage import run_folder
+from sparktally.storage import append_batch, run_folder
 
 
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*",
@@ -114,7 +114,10 @@ def merge_posts_table(spark: SparkSession, base: str, batches: int = 4) -> DataF
     feed = read_post_feed(spark, base)
     bounds = feed.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
     target = f"{run_folder(spark, 'posts_merge')}/posts"
+    create_posts_table(spark, target)
     lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None:
+        return spark.read.schema(POST_FEED_SCHEMA).parquet(target)
     step = (hi - lo) / batches
     edges = [lo + step * k for k in range(batches)] + [None]
     slices = []
@@ -123,7 +126,6 @@ def merge_posts_table(spark: SparkSession, base: str, batches: int = 4) -> DataF
         if end is not None:
             cond = cond & (F.col("received_at") < F.lit(end))
         slices.append(feed.where(cond))
-    create_posts_table(spark, target)
     for part in slices + slices[1:2]:
         merge_batch(spark, part, target)
     return spark.read.schema(POST_FEED_SCHEMA).parquet(target)
@@ -152,6 +154,61 @@ def stream_hourly_marker_counts(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/counts")
 
 
+def bursts(hourly: DataFrame, least_posts: int = 3, times_usual: int = 4) -> DataFrame:
+    """Runs of busy hours per location: ``location, burst_start, burst_end, posts``.
+
+    ``hourly`` has ``location``, ``hour`` (hours since 1970) and ``posts``, one row per location and hour with posts. An
+    hour is busy with at least ``least_posts`` posts, and ``times_usual`` times the mean hour of the 24 hours before.
+    """
+    in_order = Window.partitionBy("location").orderBy("hour")
+    before = F.coalesce(F.sum("posts").over(in_order.rangeBetween(-24, -1)), F.lit(0))
+    compared = hourly.withColumn("_before", before)
+    busy = compared.where((F.col("posts") >= least_posts) & (24 * F.col("posts") >= times_usual * F.col("_before")))
+    # Successive hours of a run keep the same distance to their row numbers.
+    runs = busy.withColumn("_run", F.col("hour") - F.row_number().over(in_order))
+    hour = lambda number: F.timestamp_seconds(number * 3600)
+    return runs.groupBy("location", "_run").agg(
+        hour(F.min("hour")).alias("burst_start"), hour(F.max("hour") + 1).alias("burst_end"), F.sum("posts").alias("posts")
+    ).drop("_run")
+
+
+def publish_bursts(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
+    """Publish bursts of posts while the feed ``stream`` runs; return those that stand now.
+
+    Hourly counts per location are the stream's state. A batch saves the counts that it changed and publishes the bursts of
+    the locations concerned anew, so a late post also corrects or withdraws a burst. A location's latest publication holds.
+    """
+    counts, published = f"{folder}/hours", f"{folder}/bursts"
+    posts = stream.where("location is not null").select("post_id", "posted_at", "location").dropDuplicates(["post_id"])
+    hour = F.floor(F.unix_micros("posted_at") / F.lit(3_600_000_000)).alias("hour")
+    hourly = posts.groupBy("location", hour).agg(F.count(F.lit(1)).alias("posts"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        append_batch(batch, counts, str(batch_id))
+        touched = session.read.parquet(f"{counts}/batch={batch_id}").select("location").distinct()
+        # Running counts only grow, so the largest is the latest.
+        saved = session.read.parquet(counts).join(touched, "location", "left_semi")
+        standing = bursts(saved.groupBy("location", "hour").agg(F.max("posts").alias("posts")))
+        # A location without bursts is published too: it may have had one before.
+        listed = touched.join(standing, "location", "left").groupBy("location").agg(
+            F.collect_list(F.when(F.col("posts").isNotNull(), F.struct("burst_start", "burst_end", "posts"))).alias("bursts")
+        )
+        append_batch(listed, published, str(batch_id))
+
+    _run(hourly.writeStream.outputMode("update").foreachBatch(publish), f"{folder}/checkpoint")
+    latest = spark.read.parquet(published).groupBy("location").agg(F.max_by("bursts", "batch").alias("bursts"))
+    return latest.select("location", F.inline("bursts"))
+
+
+def stream_location_bursts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Sudden bursts of posts from one place, each once, over the feed read as a stream.
+
+    Given the ``folder`` of an earlier run, it goes on where that run stopped.
+    """
+    return publish_bursts(spark, read_feed_table_stream(spark, base), folder or run_folder(spark, "location_bursts"))
+
+
 def stream_allowed_posts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Route feed posts whose location is exactly an allowed key into their own table.
 

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sparktally.operators import matrix as mx
+from sparktally.plans import matrix_jobs
 
 SCHEMA = "entry_id bigint, label string, i bigint, j bigint, v double"
 
@@ -88,3 +89,34 @@ def test_sizes_of_zero_touch_no_cells(spark):
     assert valid.count() == 2
     assert mx.labelled_product(valid).count() == 0
     assert [r.cells_touched for r in mx.product_inventory(valid).collect()] == [0, 0]
+
+
+def test_wide_lines_are_listed_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(mx, "INDEX_BLOCK", 4)
+    lines = spark.createDataFrame([("a", 0), ("b", 1), ("c", 4), ("d", 9)], "name string, size bigint")
+    got = sorted((r.name, r.k) for r in mx.along(lines, "size", "k").collect())
+    assert got == [("b", 0)] + [("c", k) for k in range(4)] + [("d", k) for k in range(9)]
+
+
+def test_updated_products_equal_full_ones(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    shapes = [(6, 4, 5), (3, 4, 2)]
+    rows = []
+    for r, inner, c in shapes:
+        for side, height, width in (("A", r, inner), ("B", inner, c)):
+            cells = zip(draw.integers(height, size=12), draw.integers(width, size=12), draw.integers(-4, 5, 12))
+            rows += [(f"{side}:{r},{inner}:{inner},{c}", int(i), int(j), float(v)) for i, j, v in cells]
+    draw.shuffle(order := np.arange(len(rows)))
+    batches = [mx.decode_entries(_entries(spark, [rows[k] for k in order[part::3]])) for part in range(3)]
+    table = str(tmp_path / "product")
+    matrix_jobs.save_product(batches[0], table)
+    known = batches[0]
+    for version, batch in enumerate(batches[1:], 1):
+        before = {tuple(row)[:-1]: row.value for row in matrix_jobs.current_product(spark, table).collect()}
+        changed = matrix_jobs.update_product(known, batch, table, version).collect()
+        known = known.unionByName(batch)
+        full = {tuple(row)[:-1]: row.value for row in mx.labelled_product(known).collect()}
+        assert {tuple(row)[:-1]: row.value for row in matrix_jobs.current_product(spark, table).collect()} == full
+        assert {tuple(row)[:-2]: (row.old_value, row.new_value) for row in changed} == {
+            cell: (before.get(cell), value) for cell, value in full.items() if before.get(cell) != value
+        }

@@ -122,3 +122,29 @@ def test_dropped_file_names_may_hold_spaces(spark, tmp_path):
     (folder / "a b+c.csv").write_text('"Rome, IT",hello\n')
     rows = ingest_csv_drop_folder(spark, str(folder), f"{tmp_path}/tables").collect()
     assert [r.source_file for r in rows] == ["a b+c.csv"]
+
+
+def test_bursts_are_corrected_by_late_posts_after_a_restart(spark, small, tmp_path):
+    staged = _stage(spark, small, str(tmp_path), 3)
+    drop, out = f"{tmp_path}/drop", f"{tmp_path}/out"
+    reader = lambda: spark.readStream.schema(POST_FEED_SCHEMA).option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(drop)
+    for k, path in enumerate((staged[1], staged[0])):
+        _copy(spark, path, f"{drop}/batch-{k}")
+    feed_stream.publish_bursts(spark, reader(), out)
+    for k, path in enumerate((staged[2], staged[0])):
+        _copy(spark, path, f"{drop}/batch-late-{k}")
+    got = feed_stream.publish_bursts(spark, reader(), out)
+    assert bag(got.collect()) == bag(feed_stream.stream_location_bursts(spark, small).collect())
+
+
+def test_bursts_of_hours(spark):
+    hours = [("a", 1, 3), ("a", 2, 9), ("a", 3, 2), ("a", 30, 4), ("b", 7, 2), ("c", 5, 60), ("c", 6, 3)]
+    rows = feed_stream.bursts(spark.createDataFrame(hours, "location string, hour bigint, posts bigint")).collect()
+    assert sorted((r.location, r.burst_start.hour, r.burst_end.hour, r.posts) for r in rows) == [
+        ("a", 1, 3, 12), ("a", 6, 7, 4), ("c", 5, 6, 60),
+    ]
+
+
+def test_an_empty_feed_merges_to_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], POST_FEED_SCHEMA).write.parquet(f"{tmp_path}/post_feed.parquet")
+    assert feed_stream.merge_posts_table(spark, str(tmp_path)).count() == 0
