@@ -48,13 +48,15 @@ def codewords(languages: int, seed: int = 0) -> np.ndarray:
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed byte bigrams and trigrams of all texts (2 per byte), and where each text's bytes begin.
 
-    Texts are lower-cased; two blanks at the start and end keep n-grams from reaching over texts.
+    Texts are lower-cased and begin with two blanks, before which only blanks are seen, never another text.
     """
     texts = pc.binary_join_element_wise("  ", pc.utf8_lower(texts), "")
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = data[offsets[0] : offsets[-1]].astype(np.uint32)
     before, third = np.append(np.uint32(32), data[:-1]), np.append(np.uint32([32, 32]), data[:-2])[: len(data)]
+    starts = offsets[:-1] - offsets[0]
+    before[starts] = third[starts] = third[starts + 1] = 32
     two = (data * np.uint32(0x9E3779B1)) ^ (before * np.uint32(0x85EBCA77))
     three = two ^ (third * np.uint32(0xC2B2AE3D))
     mix = lambda x: ((x ^ (x >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
@@ -86,6 +88,8 @@ class LanguageModel:
 
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(language, score, ambiguous) of each text, by the codeword with the least weighted loss."""
+        if not self.languages:
+            return np.full(len(margins), -1), np.zeros(len(margins)), np.ones(len(margins), bool)
         loss = np.logaddexp(0, -margins[:, None, :] * self.code[None]) @ self.trust
         chance = np.exp(loss.min(1, keepdims=True) - loss)
         chance /= chance.sum(1, keepdims=True)
@@ -99,11 +103,14 @@ SCALE = 100.0
 
 
 def fit(texts: list[str], languages: list[str], steps: int = 80) -> LanguageModel:
-    """Train the bit classifiers by logistic regression on the n-gram frequencies of ``texts``."""
+    """Train the bit classifiers by logistic regression on the n-gram frequencies of ``texts``.
+
+    Without any text to learn from, every text is of unknown language.
+    """
     names = tuple(sorted(set(languages)))
-    if not names:
-        raise ValueError("no text has a language to learn from")
     code = codewords(len(names))
+    if not names:
+        return LanguageModel(names, code, np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32), np.ones(1))
     grams, offsets = ngrams(pa.array(texts, pa.string()))
     features = np.zeros((len(texts), BUCKETS), np.float32)
     for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):

@@ -18,6 +18,7 @@ CHUNK = 16
 HALF = CHUNK // 2
 #: A chunk is also compared with the text this many bytes before it.
 LAGS = range(2, 33)
+GAP = b"\xff" * 32
 #: Equal bytes that ordinary text reaches too.
 COMMON = 10
 FILTERS = 12
@@ -30,25 +31,23 @@ def chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
     Every text is filled up with zero bytes to whole halves and one more, so chunk ``i`` is halves ``i`` and
     ``i + 1`` and an empty text still has one chunk. Repetition counts the bytes of a chunk that equal those at
-    one of the LAGS, the best of them, as far as that is more than COMMON.
+    one of the LAGS, the best of them, as far as that is more than COMMON. Before each text stand as many bytes as
+    the longest lag, of a value that no text holds, so nothing depends on the texts around it.
     """
     data = [(text or "").encode() for text in texts]
-    halves = np.array([-(-len(own) // HALF) for own in data]) + (np.array([len(own) for own in data]) == 0)
-    starts = np.concatenate(([0], np.cumsum(halves + 1)))
-    joined = b"".join(own.ljust((n + 1) * HALF, b"\0") for own, n in zip(data, halves.tolist(), strict=True))
+    halves = np.array([max(1, -(-len(own) // HALF)) for own in data])
+    joined = b"".join(GAP + own.ljust((n + 1) * HALF, b"\0") for own, n in zip(data, halves.tolist(), strict=True))
     flat = np.frombuffer(joined, np.uint8)
     most = np.zeros(len(flat) // HALF - 1, np.uint8)
     same = np.zeros(len(flat), np.uint8)
     for lag in LAGS:
-        if lag < len(flat):
-            np.equal(flat[lag:], flat[:-lag], out=same[lag:].view(bool))
-            same[:lag] = 0
-            equal = np.bitwise_count(same.view(np.uint64))
-            np.maximum(most, equal[:-1] + equal[1:], out=most)
-    first = starts[:-1] - np.arange(len(texts))
-    real = np.ones(len(flat) // HALF, bool)
-    real[starts[1:] - 1] = False
-    at = np.flatnonzero(real)
+        np.equal(flat[lag:], flat[:-lag], out=same[lag:].view(bool))
+        same[:lag] = 0
+        equal = np.bitwise_count(same.view(np.uint64))
+        np.maximum(most, equal[:-1] + equal[1:], out=most)
+    first = np.cumsum(halves) - halves
+    before = len(GAP) // HALF
+    at = np.arange(halves.sum()) + np.repeat(np.arange(len(texts)) * (before + 1) + before, halves)
     matrix = flat.reshape(-1, HALF)
     return np.concatenate((matrix[at], matrix[at + 1]), axis=1), np.maximum(most[at].astype(np.float32) - COMMON, 0) / 2, first
 
@@ -86,14 +85,19 @@ class QualityNet:
         """Probability that each whole text is of good quality."""
         bytes_, repeats, first = chunks(texts)
         pooled = np.maximum.reduceat(self.respond(bytes_, repeats), first, axis=0)
-        return 1 / (1 + np.exp(-(np.tanh(pooled) @ self.output + self.offset[0]).astype(np.float64)))
+        # Summed row by row: a matrix product may round a text differently in another batch.
+        return 1 / (1 + np.exp(-((np.tanh(pooled).astype(np.float64) * self.output).sum(axis=1) + self.offset[0])))
 
 
 def fit(texts: list[str], good: list[int], passes: int = 12, batch: int = 32, seed: int = 0) -> QualityNet:
-    """Train by gradient descent (Adam); through the maximum, each filter learns from one chunk of a text."""
-    if not texts:
-        raise ValueError("no labelled text to learn from")
+    """Train by gradient descent (Adam); through the maximum, each filter learns from one chunk of a text.
+
+    Without any text to learn from, the network gives every text an even chance.
+    """
     net, draw = QualityNet.start(seed), np.random.default_rng(seed)
+    if not texts:
+        net.output[:] = 0
+        return net
     truth = np.array(good, np.float32)
     share = np.where(truth == 1, 0.5 / max(1, truth.sum()), 0.5 / max(1, (1 - truth).sum())) * len(truth)
     weights = [net.table, net.repeat, net.bias, net.output, net.offset]

@@ -176,3 +176,35 @@ def test_empty_tables(spark):
     assert packed_sequences(none, rank_file()).count() == encoded_documents(none, model_bytes()).count() == 0
     chats = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
     assert chat_format.chat_segments(chats).count() == chat_format.chat_digests(chats).count() == 0
+
+
+ALONE = [None, "", " ", "a", "ab" * 9, "Thanks a lot!", "Thanks a lot!", "the end", "é" * 40, "\0\0", "x" * 5000, "der Hund ist da", "\xff" * 3]
+
+
+def _in_many_orders(judge):
+    """Every odd text gets the same judgement alone, between others, and in shuffled batches."""
+    alone = [judge([text])[0] for text in ALONE]
+    draw = random.Random(6)
+    for _ in range(30):
+        order = draw.choices(range(len(ALONE)), k=draw.randint(1, 20))
+        np.testing.assert_allclose(judge([ALONE[i] for i in order]), [alone[i] for i in order], rtol=1e-9)
+
+
+def test_quality_of_a_text_ignores_its_neighbours():
+    texts = ["good words in a row", "well said", "bad bad bad bad", "zz zz zz zz zz"] * 5
+    net = quality.fit(texts, [1, 1, 0, 0] * 5)
+    _in_many_orders(net.score)
+
+
+def test_language_of_a_text_ignores_its_neighbours():
+    model = language_id.fit(["the end of it", "der Hund ist", "le chien est"], ["en", "de", "fr"])
+    _in_many_orders(lambda texts: model.margins(pa.array([text or "" for text in texts], pa.string())))
+
+
+def test_nothing_to_learn_from(spark, odd_docs):
+    labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    net = quality.learned_net(odd_docs.limit(0), labels)
+    assert quality.score_quality(odd_docs.limit(0), net).count() == 0
+    assert {row.score for row in quality.score_quality(odd_docs, quality.learned_net(odd_docs, labels)).collect()} == {0.5}
+    model = language_id.fit([], [])
+    assert {row.lang_pred for row in language_id.identify_languages(odd_docs, model).collect()} == {"und"}
