@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -26,17 +27,32 @@ PACKED = (
 )
 
 
+#: White space as the split pattern sees it; the pattern's search fails on runs of about a million.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 class ByteTokenizer:
     """Byte-level BPE ids of texts, from a file of ranked tokens."""
 
     def __init__(self, ranks: bytes):
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=merges, special_tokens={})
         self.end_id = len(merges)
 
     def encode(self, text: str | None) -> np.ndarray:
-        """The text's ids as 16-bit numbers, closed by the end id; strings of special tokens are plain text."""
-        return np.array([*self.library.encode_ordinary(text or ""), self.end_id], np.uint16)
+        """The text's ids as 16-bit numbers, closed by the end id; strings of special tokens are plain text.
+
+        A very long run of white space is cut out as the split pattern would cut it: whole at the end of
+        the text, and without its last character before a word.
+        """
+        text, ids, at = text or "", [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.library.encode_ordinary(text[at : run.start()])
+            ids += self.unsplit.encode_ordinary(text[run.start() : end])
+            at = end
+        return np.array([*ids, *self.library.encode_ordinary(text[at:]), self.end_id], np.uint16)
 
 
 class Capacities:

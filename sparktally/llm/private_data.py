@@ -6,8 +6,10 @@ import hashlib
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -313,9 +315,9 @@ def private_spans(text: str | None, field: SpanField) -> tuple[list[Span], list[
     """The patterns' spans, and all spans: these and what the field finds beside them."""
     base = pattern_spans(text or "")
     taken = sorted((start, end) for _, start, end in base)
-    free = [
-        span for span in field_spans(text or "", field) if not any(a < span[2] and span[1] < b for a, b in taken)
-    ]
+    starts, reach = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
+    # Of the patterns' spans that begin before a found one ends, the farthest must end before it begins.
+    free = [span for span in field_spans(text or "", field) if reach[bisect_left(starts, span[2])] <= span[1]]
     return base, _ordered(base + free)
 
 

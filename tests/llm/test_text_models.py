@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sparktally.llm import chat_format, language_id, private_data, quality
+from sparktally.llm import chat_format, language_id, packed_tokens, private_data, quality
 from sparktally.llm.decontaminate import contaminated_spans, contamination_summary, drop_contaminated
 from sparktally.llm.packed_tokens import ByteTokenizer, best_fit, packed_sequences, rank_file
 from sparktally.llm.sentencepiece_codec import MergeEncoder, encoded_documents, encoding_digests, model_bytes
@@ -208,3 +208,25 @@ def test_nothing_to_learn_from(spark, odd_docs):
     assert {row.score for row in quality.score_quality(odd_docs, quality.learned_net(odd_docs, labels)).collect()} == {0.5}
     model = language_id.fit([], [])
     assert {row.lang_pred for row in language_id.identify_languages(odd_docs, model).collect()} == {"und"}
+
+
+def test_found_spans_never_touch_the_patterns_spans(monkeypatch):
+    draw = random.Random(3)
+    drawn = lambda: [("phone", start := draw.randint(0, 60), start + draw.randint(1, 9)) for _ in range(draw.randint(0, 7))]
+    for _ in range(300):
+        base, found = drawn(), drawn()
+        monkeypatch.setattr(private_data, "pattern_spans", lambda text: base)
+        monkeypatch.setattr(private_data, "field_spans", lambda text, field: found)
+        free = [one for one in found if not any(a < one[2] and one[1] < b for _, a, b in base)]
+        assert sorted(private_data.private_spans("", None)[1]) == sorted(base + free)
+
+
+def test_long_white_space_is_cut_like_short(monkeypatch):
+    tokenizer = ByteTokenizer(rank_file())
+    runs = [" " * 40, "\n" * 30, " \n\t" * 20, "\u3000" * 12]
+    texts = [before + run + after for run in runs for before in ("", "a", "a.") for after in ("", "b", "!", "b" + run + "1")]
+    plain = [tokenizer.encode(text).tolist() for text in texts]
+    monkeypatch.setattr(packed_tokens, "LONG_SPACE", re.compile(packed_tokens.LONG_SPACE.pattern.replace("10000", "12")))
+    assert [tokenizer.encode(text).tolist() for text in texts] == plain
+    monkeypatch.undo()
+    assert len(tokenizer.encode("a" + " " * 5_000_000 + "b")) == 5_000_002
