@@ -205,3 +205,21 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     for job in (exact_duplicates, drop_exact_duplicates, simhash_components, drop_near_duplicates, repeated_passages):
         assert job(none).count() == 0
+
+
+def test_every_removed_paragraph_is_alike_to_one_that_stays(spark):
+    draw = random.Random(9)
+    texts = [_some_words(draw, 60).split() for _ in range(12)]
+    for _ in range(90):
+        edited = list(draw.choice(texts))
+        for at in draw.sample(range(60), draw.randint(0, 2)):
+            edited[at] = "edited" + str(draw.random())
+        texts.append(edited)
+    docs = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    rows = similar_paragraphs(spark.createDataFrame(docs, "id bigint, text string"), 24, shard=5).collect()
+    gone = {r.id for r in rows if not r.first}
+    sets = [{tuple(words[at : at + 5]) for at in range(56)} for words in texts]
+    alike = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    stay = [i for i in range(len(texts)) if i not in gone]
+    assert gone and all(any(alike(i, other) for other in stay) for i in gone)
+    assert not any(alike(a, b) for a in stay for b in stay if a < b)
