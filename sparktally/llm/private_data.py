@@ -9,7 +9,7 @@ import string
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -90,53 +90,74 @@ OUTSIDE = 0
 SEPARATORS = set(" -.()+/")
 
 
+def _kind(token: str) -> str:
+    return "d" if token[0] in string.digits else "a" if token[0].isalpha() else "s" if token.isspace() else token[0]
+
+
 def span_features(tokens: list[str]) -> np.ndarray:
-    """Whole-span features of every candidate segment: ``[end, length - 1, feature]``."""
-    n, features = len(tokens), np.zeros((len(tokens), LONGEST, 24), np.float32)
-    kind = ["d" if t[0] in "0123456789" else "a" if t[0].isalpha() else "s" if t.isspace() else t[0] for t in tokens]
-    for end in range(n):
-        right = kind[end + 1] if end + 1 < n else "s"
-        groups: list[str] = []
-        letters = blanks = others = ats = dots = 0
-        for size in range(min(LONGEST, end + 1)):
-            token, own = tokens[end - size], kind[end - size]
-            left = kind[end - size - 1] if end > size else "s"
-            if own == "d":
-                groups.append(token)
-            letters += own == "a"
-            blanks += own == "s"
-            ats += own == "@"
-            dots += own == "." and not ats
-            others += own not in "das@" and own not in SEPARATORS
-            count = sum(map(len, groups))
-            plain = not (letters or others or ats)
-            features[end, size] = (
-                1,
-                left in "da",
-                right in "da",
-                own in "das" and own != "d",
-                kind[end] in "s." or own in "s.",
-                kind[end] == "d",
-                own == "+",
-                own == "(",
-                ats == 1 and dots > 0 and not blanks and own in "ad" and kind[end] == "a",
-                ats > 1 or (ats == 1 and (blanks > 0 or dots == 0)),
-                letters > 0,
-                others > 0,
-                blanks > 1,
-                plain and count < 7,
-                plain and count in (10, 11, 12),
-                plain and count in (13, 14, 15),
-                plain and 14 <= count <= 19,
-                count > 19,
-                plain and 14 <= count <= 19 and luhn("".join(reversed(groups))),
-                plain and len(groups) == 4 and tokens[end - size : end + 1][1::2] == ["."] * 3 and all(map(_octet, groups)),
-                plain and len(groups) >= 3 and len(groups[0]) == 4 and len(groups[1]) == 3 and own in "d+(",
-                plain and len(groups) == 1,
-                plain and len(groups) > 1 and {*map(len, groups[1:])} == {4},
-                size / LONGEST,
-            )
-    return features
+    """Whole-span features of every candidate segment: ``[end, length - 1, feature]``.
+
+    What a segment holds is the difference of two running totals, so all segments are described together.
+    """
+    n = len(tokens)
+    kind = np.array(["s", *map(_kind, tokens), "s"])
+    ends, sizes = np.arange(n)[:, None], np.arange(LONGEST)[None]
+    starts = np.maximum(ends - sizes, 0)
+    own, last, left, right = kind[starts + 1], kind[ends + 1], kind[starts], kind[ends + 2]
+    kind = kind[1:-1]
+    digit = kind == "d"
+    length = np.where(digit, [len(token) for token in tokens], 0)
+    total = lambda values: np.append(0, np.cumsum(values))
+    within = lambda totals: totals[ends + 1] - totals[starts]
+    letters, blanks, ats, groups = (within(total(kind == one)) for one in "as@d")
+    others = within(total(~np.isin(kind, ["d", "a", "s", "@", *SEPARATORS])))
+    digits = total(length)
+    count = within(digits)
+    # Only dots behind the last @ count, and the last two numbers are the same for every segment with that end.
+    latest = lambda found: np.maximum.accumulate(np.where(found, np.arange(n), -1))
+    dots = total(kind == ".")
+    dots = dots[ends + 1] - dots[np.maximum(starts, latest(kind == "@")[:, None] + 1)]
+    number = latest(digit)
+    before = np.where(number > 0, number[np.maximum(number - 1, 0)], -1)
+    group, group_before = (np.where(at >= 0, length[at], 0)[:, None] for at in (number, before))
+    not_four = within(total(digit & (length != 4))) - (group != 4)
+    octet = np.array([own == "d" and _octet(token) for own, token in zip(kind.tolist(), tokens, strict=True)])
+    dotted = np.zeros((n, LONGEST), bool)
+    if n >= 7:
+        dotted[6:, 6] = np.all([(octet if i % 2 == 0 else kind == ".")[i : n - 6 + i] for i in range(7)], axis=0)
+    plain = (letters == 0) & (others == 0) & (ats == 0)
+    card = plain & (count >= 14) & (count <= 19) & (ends >= sizes)
+    checked, said = np.zeros_like(card), "".join(token for token, own in zip(tokens, digit.tolist(), strict=True) if own)
+    for end, size in np.argwhere(card).tolist():
+        checked[end, size] = luhn(said[digits[end - size] : digits[end + 1]])
+    one_of = lambda values, some: np.isin(values, list(some))
+    features = [
+        ends >= 0,
+        one_of(left, "da"),
+        one_of(right, "da"),
+        one_of(own, "as"),
+        one_of(last, "s.") | one_of(own, "s."),
+        last == "d",
+        own == "+",
+        own == "(",
+        (ats == 1) & (dots > 0) & (blanks == 0) & one_of(own, "ad") & (last == "a"),
+        (ats > 1) | ((ats == 1) & ((blanks > 0) | (dots == 0))),
+        letters > 0,
+        others > 0,
+        blanks > 1,
+        plain & (count < 7),
+        plain & (count >= 10) & (count <= 12),
+        plain & (count >= 13) & (count <= 15),
+        card,
+        count > 19,
+        checked,
+        dotted,
+        plain & (groups >= 3) & (group == 4) & (group_before == 3) & one_of(own, "d+("),
+        plain & (groups == 1),
+        plain & (groups > 1) & (not_four == 0),
+        sizes / LONGEST,
+    ]
+    return np.stack([np.where(ends >= sizes, own, 0) for own in features], axis=2).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -161,28 +182,28 @@ class SpanField:
             end = min(start + TOKENS_AT_ONCE, len(tokens))
             yield self.potentials(span_features(tokens[before : end + 1]))[start - before : end - before]
 
-    def best(self, tokens: list[str], margin: float) -> list[tuple[int, int, int]]:
-        """(first token, end token, kind) of the entities in the best segmentation.
+    def best(self, scores: Iterator[np.ndarray], n: int, margin: float) -> list[tuple[int, int, int]]:
+        """(first token, end token, kind) of the entities in the best segmentation of the next ``n`` tokens.
 
-        Boundaries and kinds are chosen together by dynamic programming over the entities' last tokens.
-        An entity counts only where it beats the same tokens left outside by ``margin``.
+        ``scores`` gives the potentials of all segments by their last token. Boundaries and kinds are chosen together
+        by dynamic programming over the entities' last tokens. An entity counts only where it beats the same tokens
+        left outside by ``margin``.
         """
-        n, kinds = len(tokens), len(self.weights)
+        kinds = len(self.weights)
         total, back = np.full((n + 1, kinds), -np.inf), np.zeros((n + 1, kinds, 3), np.int8)
         outside = np.zeros(n + 1)
         total[0, OUTSIDE] = 0
-        end, every = 0, np.arange(kinds)
-        for scores in self.scored(tokens):
-            outside[end + 1 : end + 1 + len(scores)] = outside[end] + np.cumsum(scores[:, 0, OUTSIDE] + self.follow[OUTSIDE, OUTSIDE])
-            for score in scores:
-                end += 1
-                longest = min(LONGEST, end)
-                before = total[end - longest : end][::-1, :, None] + self.follow
-                own = before.max(1) + score[:longest]
-                size = own.argmax(0)
-                total[end] = own[size, every]
-                back[end, :, 0], back[end, :, 1] = size + 1, before.argmax(1)[size, every]
-                back[end, :, 2] = score[size, every] - (outside[end] - outside[end - size - 1]) > margin
+        every = np.arange(kinds)
+        for end, score in enumerate(islice(scores, n), 1):
+            outside[end] = outside[end - 1] + score[0, OUTSIDE] + self.follow[OUTSIDE, OUTSIDE]
+            longest = min(LONGEST, end)
+            before = total[end - longest : end][::-1, :, None] + self.follow
+            own = before.max(1) + score[:longest]
+            size = own.argmax(0)
+            total[end] = own[size, every]
+            back[end, :, 0], back[end, :, 1] = size + 1, before.argmax(1)[size, every]
+            back[end, :, 2] = score[size, every] - (outside[end] - outside[end - size - 1]) > margin
+        end = n
         found, kind = [], int(total[n].argmax())
         while end:
             size, earlier, counts = back[end, kind].tolist()
@@ -242,12 +263,15 @@ def _made_line(draw: random.Random) -> tuple[str, list[Span]]:
             a, b, c = digits(3), digits(3), digits(4)
             said = draw.choice(["", f"+{draw.randint(1, 99)} ", "1-"])
             said += draw.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}"])
+            if draw.random() < 0.3:  # with the prefixes of other countries
+                said = draw.choice([f"00{draw.randint(10, 99)} {a[:2]} {b}{c}", f"0{a[:2]}/{b}{c}", f"0{a} {b}{c}"])
         else:
             code = "".join(draw.choices("0123456789abcdef", k=draw.randint(8, 40)))
             date = f"20{digits(2)}-{digits(2)}-{digits(2)}"
             said = draw.choice([digits(draw.randint(1, 13)), code, f"key={code}", f'"{code}"', date, f"{digits(1)}.{digits(1)}",
                                 f"@{letters(3, 8)}", f"{digits(2)}:{digits(2)}", f"{date} {digits(2)}:{digits(2)}:{digits(2)}",
-                                f"{digits(3)} {digits(3)} {digits(3)}", digits(20), f"{digits(4)} {digits(4)}"])
+                                f"{digits(3)} {digits(3)} {digits(3)}", digits(20), f"{digits(4)} {digits(4)}",
+                                f"20{digits(12)}", f"{digits(2)}/{digits(2)}/20{digits(2)}"])
         line += draw.choice(["", " ", f"{letters(1, 7)} ", f"{letters(1, 7)}: "]) if not line else f" {letters(1, 7)} "
         if what in KINDS:
             spans.append((what, len(line), len(line) + len(said)))
@@ -299,25 +323,39 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
 
 def field_spans(text: str, field: SpanField, margin: float = 2.0) -> list[Span]:
     """Entities that the field finds in a text."""
-    found = []
+    found, runs, tokens = [], [], []
     for start, end in _stretches(text):
         said = text[start:end]
         if "@" not in said and len(NO_DIGIT.sub("", said)) < 7 and said.count(".") < 3:
             continue
         start -= said[0] != "(" and text[max(0, start - 1) : start] in ("(", "+")
-        tokens = TOKEN.findall(text[start:end])
-        places = (start + np.cumsum([0, *map(len, tokens)])).tolist()
-        found += [(KINDS[kind - 1], places[a], places[b]) for a, b, kind in field.best(tokens, margin)]
+        own = TOKEN.findall(text[start:end])
+        runs.append((start, len(tokens), len(own)))
+        tokens += *own, "\0"
+    scores = chain.from_iterable(field.scored(tokens))
+    for start, first, size in runs:
+        entities = field.best(scores, size, margin)
+        next(scores)  # the sign behind the run
+        if entities:
+            places = (start + np.cumsum([0, *map(len, tokens[first : first + size])])).tolist()
+            found += [(KINDS[kind - 1], places[a], places[b]) for a, b, kind in entities]
     return found
 
 
 def private_spans(text: str | None, field: SpanField) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and all spans: these and what the field finds beside them."""
-    base = pattern_spans(text or "")
+    text = text or ""
+    base = pattern_spans(text)
     taken = sorted((start, end) for _, start, end in base)
+    # The field sees a word of letters where a pattern has matched, so it spends no time there.
+    seen, at = [], 0
+    for start, end in taken:
+        seen += text[at:start], "x" * (end - max(at, start))
+        at = max(at, end)
+    seen.append(text[at:])
     starts, reach = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
     # Of the patterns' spans that begin before a found one ends, the farthest must end before it begins.
-    free = [span for span in field_spans(text or "", field) if reach[bisect_left(starts, span[2])] <= span[1]]
+    free = [span for span in field_spans("".join(seen), field) if reach[bisect_left(starts, span[2])] <= span[1]]
     return base, _ordered(base + free)
 
 
