@@ -279,7 +279,7 @@ def _made_line(draw: random.Random) -> tuple[str, list[Span]]:
     return line, spans
 
 
-def trained_field(lines: int = 500, passes: int = 8, seed: int = 0) -> SpanField:
+def trained_field(lines: int = 700, passes: int = 8, seed: int = 0) -> SpanField:
     """A field trained on invented lines; the same arguments always give the same field."""
     draw, examples = random.Random(seed), []
     for _ in range(lines):
