@@ -26,13 +26,14 @@ import itertools
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.functions import udtf
 from pyspark.sql.pandas.types import to_arrow_schema
 
-#: Rows put into one Arrow batch.
+#: Rows put into one Arrow batch; of a reducer's rows, the values of their lists count too.
 ROWS_OUT = 10_000
 
 Mapper = Callable[[Any, Any], Iterable[tuple[Any, Any]]]
@@ -62,6 +63,19 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
 
+def _held_rows(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """``rows`` in lists for one batch each, so that rows with long lists don't pile up in memory."""
+    some, held = [], 0
+    for row in rows:
+        some.append(row)
+        held += 1 + sum(len(value) for value in row if isinstance(value, list | np.ndarray))
+        if held >= ROWS_OUT:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
+
+
 def flat_map(df: DataFrame, mapper: Mapper, key_type: T.DataType, value_type: T.DataType,
              key: str = "key", value: str = "value", combiner: Combiner | None = None) -> DataFrame:
     """Apply ``mapper`` to every ``(df[key], df[value])`` record: rows ``key``, ``value``.
@@ -109,7 +123,7 @@ def reduce_groups(pairs: DataFrame, reducer: Reducer, schema: T.StructType | str
         groups = itertools.groupby(_records(batches), key=lambda kv: kv[0])
         results = (reducer(k, (v for _, v in group)) for k, group in groups)
         rows = (r if isinstance(r, tuple) else (r,) for r in results if r is not None)
-        while some := list(itertools.islice(rows, ROWS_OUT)):
+        for some in _held_rows(rows):
             yield _batch(some, arrow)
 
     return ordered.mapInArrow(run, out_schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,40 +131,55 @@ def grid_gram_product(spark: SparkSession, base: str) -> DataFrame:
 class MatrixProductJob(MapReduceJob):
     """Products of labelled matrices with a Python mapper and reducer.
 
-    Keys and values are tuples. The mapper sends each A entry to every cell of its row and
-    each B entry to every cell of its column; the reducer multiplies what meets in a cell.
+    Keys and values are tuples. The mapper sends each A entry to every cell of its row and each B entry to every cell of
+    its column, ``SIDE`` by ``SIDE`` cells at a time: a record for each block of cells, not for each cell. The reducer
+    multiplies what meets in a block. ``INNER`` inner indices meet at a time, so that a block's entries fit in memory
+    however long the rows of A are; what a cell gets from each of them is still to be added up.
     """
 
-    key_type = T.StructType([T.StructField(name, T.LongType()) for name in (*mx.PRODUCT_KEY, "i", "k")])
-    value_type = T.StructType().add("side", T.StringType()).add("inner", T.LongType()).add("v", T.DoubleType())
-    schema = T.StructType(key_type.fields + [T.StructField("value", T.DoubleType())])
+    SIDE, INNER = 256, 2048
+    key_type = T.StructType([T.StructField(name, T.LongType()) for name in (*mx.PRODUCT_KEY, "i", "k", "inner")])
+    value_type = T.StructType().add("side", T.StringType()).add("line", T.LongType()).add("inner", T.LongType()).add("v", T.DoubleType())
+    schema = T.StructType(key_type.fields[:4]).add("i", T.ArrayType(T.LongType())).add("k", T.ArrayType(T.LongType()))
+    schema.add("value", T.ArrayType(T.DoubleType()))
 
     def map(self, key, v):
         side, rows_a, cols_a, rows_b, cols_b, i, j = key
         shape = rows_a, cols_a, rows_b, cols_b
         if side == "A":
-            return (((*shape, i, k), (side, j, v)) for k in range(cols_b))
-        return (((*shape, row, j), (side, i, v)) for row in range(rows_a))
+            return (((*shape, i // self.SIDE, k, j // self.INNER), (side, i, j, v)) for k in range(-(-cols_b // self.SIDE)))
+        return (((*shape, row, j // self.SIDE, i // self.INNER), (side, j, i, v)) for row in range(-(-rows_a // self.SIDE)))
 
-    def reduce(self, cell, values):
+    def reduce(self, block, values):
+        *shape, i, k, _ = block
+        i, k = i * self.SIDE, k * self.SIDE
         # Entries that repeat a coordinate add up before they are multiplied.
         operands = {"A": {}, "B": {}}
-        for side, inner, v in values:
-            operands[side][inner] = operands[side].get(inner, 0.0) + v
+        for side, line, inner, v in values:
+            lines = operands[side].setdefault(inner, {})
+            lines[line] = lines.get(line, 0.0) + v
         a, b = operands["A"], operands["B"]
-        return *cell, float(sum(a[inner] * b[inner] for inner in sorted(a.keys() & b.keys())))
+        cells = np.zeros((min(self.SIDE, shape[0] - i), min(self.SIDE, shape[3] - k)))
+        touched = np.zeros(cells.shape, bool)
+        touched[[row - i for row in set().union(*a.values())]] = True
+        touched[:, [column - k for column in set().union(*b.values())]] = True
+        for inner in sorted(a.keys() & b.keys()):
+            rows, columns = np.fromiter(a[inner], np.int64) - i, np.fromiter(b[inner], np.int64) - k
+            cells[np.ix_(rows, columns)] += np.outer(np.fromiter(a[inner].values(), float), np.fromiter(b[inner].values(), float))
+        rows, columns = np.nonzero(touched)
+        return *shape, rows + i, columns + k, cells[touched]
 
 
 def map_reduce_matrix_product(spark: SparkSession, base: str, map_tasks: int | None = None,
                               reduce_tasks: int | None = None) -> DataFrame:
     """The labelled product as a user map/reduce job over the valid entries.
 
-    It shuffles one row per entry and affected cell, as the job defines; for
-    large products :func:`labelled_matrix_product` shuffles each entry once.
+    It shuffles one row per entry and affected block of cells; :func:`labelled_matrix_product` shuffles each entry once.
     """
     entries = decode_matrix_entries(spark, base).select(F.struct("side", *mx.PRODUCT_KEY, "i", "j").alias("key"), "v")
-    cells = MatrixProductJob(map_tasks, reduce_tasks).run(entries, "key", "v")
-    return cells.select(
+    blocks = MatrixProductJob(map_tasks, reduce_tasks).run(entries, "key", "v")
+    cells = blocks.select(*mx.PRODUCT_KEY, F.inline(F.arrays_zip("i", "k", "value")))
+    return cells.groupBy(*mx.PRODUCT_KEY, "i", "k").agg(F.sum("value").alias("value")).select(
         F.format_string("AxB:%d,%d", F.col("rows_a"), F.col("cols_b")).alias("label"),
         *mx.PRODUCT_KEY, "i", "k", "value",
     )

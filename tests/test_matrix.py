@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import collections
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sparktally.operators import matrix as mx
 from sparktally.plans import matrix_jobs
+from sparktally.plans.matrix_jobs import MatrixProductJob
 
 SCHEMA = "entry_id bigint, label string, i bigint, j bigint, v double"
 
@@ -120,3 +124,21 @@ def test_updated_products_equal_full_ones(spark, tmp_path):
         assert {tuple(row)[:-2]: (row.old_value, row.new_value) for row in changed} == {
             cell: (before.get(cell), value) for cell, value in full.items() if before.get(cell) != value
         }
+
+
+def test_product_job_sends_entries_to_blocks_of_cells(spark):
+    class SmallBlocks(MatrixProductJob):
+        SIDE, INNER = 2, 3
+
+    assert len(list(MatrixProductJob().map(("A", 300, 9, 9, 1000, 0, 0), 1.0))) == 4
+    places = [("A", 5, 7, 7, 3, i, j) for i, j in ((0, 0), (0, 6), (3, 2), (3, 2), (4, 5))]
+    places += [("B", 5, 7, 7, 3, i, j) for i, j in ((0, 0), (2, 0), (6, 0), (5, 2))]
+    entries = [(n, *place, n + 0.25) for n, place in enumerate(places)]
+    names = "rows_a bigint, cols_a bigint, rows_b bigint, cols_b bigint, i bigint, j bigint"
+    valid = spark.createDataFrame(entries, f"entry_id bigint, side string, {names}, v double")
+    blocks = SmallBlocks().run(valid.select(F.struct("side", *mx.PRODUCT_KEY, "i", "j").alias("key"), "v"), "key", "v")
+    got = collections.Counter()
+    for row in blocks.collect():
+        for i, k, value in zip(row.i, row.k, row.value, strict=True):
+            got[i, k] += value
+    assert dict(got) == {(row.i, row.k): row.value for row in mx.labelled_product(valid).collect()}
