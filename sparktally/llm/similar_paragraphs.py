@@ -101,6 +101,31 @@ def nearest_kept(texts: list[np.ndarray], stays: np.ndarray) -> Iterator[tuple[i
         left = left[~near]
 
 
+def joining_pairs(texts: list[np.ndarray], given: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Pairs with a Jaccard similarity of 0.8 or more that, beside those ``given``, join all texts alike, directly or over others.
+
+    ``given`` holds every text that gave way, with its keeper; texts that gave way to none are unlike each other.
+    """
+    group = np.arange(len(texts))
+    for own, keeper in given:
+        group[own] = keeper
+    if not given or (group == group[0]).all():
+        return
+    sets = [np.unique(text) for text in texts]
+    sizes = np.array(list(map(len, sets)))
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    for own, _ in given:
+        held = np.zeros(len(codes), np.int64)
+        held[codes[starts[own] : starts[own] + sizes[own]]] = 1
+        both = np.add.reduceat(held[codes], starts)
+        near = np.flatnonzero((5 * both >= 4 * (sizes + sizes[own] - both)) & (group != group[own]))
+        if len(near):
+            others, first = np.unique(group[near], return_index=True)
+            yield from ((own, other) for other in near[first].tolist())
+            group[np.isin(group, others)] = group[own]
+
+
 def _band_rows(rows: DataFrame, least: int) -> DataFrame:
     """``bucket, content`` for each band of each paragraph; of many copies in a batch, two stand for all."""
 
@@ -155,10 +180,11 @@ def _places(rows: DataFrame, twins: DataFrame, least: int) -> DataFrame:
     return rows.mapInArrow(read, "id bigint, first_word int, end_word int, content bigint, shingles binary")
 
 
-def _links(filed: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(filed: DataFrame, sets: DataFrame, joining: bool) -> DataFrame:
     """``content, keeper, keeper_id, head, tail``: in every band value, which paragraph gives way to which.
 
-    Those known to stay come first, then those of smaller ids.
+    Those known to stay come first, then those of smaller ids. With ``joining``, rows without a ``keeper_id`` are pairs that
+    are alike too, though neither gives way to the other: enough of them to join all that are alike over others.
     """
     cells = (
         filed.withColumn("own", F.pmod(F.xxhash64("content"), F.col("shards")))
@@ -178,30 +204,37 @@ def _links(filed: DataFrame, sets: DataFrame) -> DataFrame:
             for _, cell in groupby(rows, lambda row: row[0]):
                 _, waits, ids, content, shingles = zip(*cell, strict=True)
                 texts = [np.frombuffer(own, np.uint64) for own in shingles]
+                given = []
                 for own, keeper, head, tail in nearest_kept(texts, ~np.array(waits)):
+                    given.append((own, keeper))
                     yield content[own], content[keeper], ids[keeper], head, tail
+                if joining and len(texts) > 2:
+                    yield from ((content[own], content[other], None, None, None) for own, other in joining_pairs(texts, given))
 
         return record_batches(links(), schema)
 
     return cells.mapInArrow(search, "content bigint, keeper bigint, keeper_id bigint, head int, tail int")
 
 
-def _keepers(filed: DataFrame, sets: DataFrame) -> DataFrame:
-    """``content, keeper, head, tail`` of every paragraph that is alike to one that stays.
+def _keepers(filed: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``content, keeper, head, tail`` of every paragraph that is alike to one that stays, and all pairs ``own, other`` found alike.
 
     A paragraph that gives way to none stays. One whose keepers all give way themselves is compared again, with those
     that stay and with others like it, until none is left that is alike to another.
     """
     filed, done = filed.withColumn("stays", F.lit(False)), None
     while True:
-        links = saved(_links(filed, sets), "paragraph-links")
+        links = saved(_links(filed, sets, joining=done is None), "paragraph-links")
+        if done is None:
+            alike = links.select(F.col("content").alias("own"), F.col("keeper").alias("other"))
+            links = links.filter("keeper_id is not null")
         settled = links.join(links.select(F.col("content").alias("keeper")).distinct(), "keeper", "left_anti")
         first = F.min(F.struct("keeper_id", "keeper", "head", "tail")).alias("first")
         near = saved(settled.groupBy("content").agg(first).select("content", "first.keeper", "first.head", "first.tail"), "paragraph-keepers")
         done = near if done is None else done.unionByName(near)
         rest = saved(links.join(near, "content", "left_anti").select("content").distinct(), "paragraphs-left")
         if rest.isEmpty():
-            return done
+            return done, alike
         buckets = filed.join(rest, "content", "left_semi").select("bucket").distinct()
         left = filed.drop("stays").join(near, "content", "left_anti").join(buckets, "bucket", "left_semi")
         waiting = rest.withColumn("waits", F.lit(True))
@@ -214,8 +247,9 @@ def similar_paragraphs(rows: DataFrame, least: int, shard: int = SHARD) -> DataF
     """``id, first_word, end_word, content, first`` of paragraphs (lines) that other texts of ``rows`` (``id, text``) hold too.
 
     Paragraphs of at least ``least`` words are alike when the Jaccard similarity of their word shingles is 0.8 or more.
-    ``first`` marks those that stay, each in the text with the smallest id; all others with the same ``content`` are alike to
-    it. Words at their ends that the one that stays lacks are left out.
+    ``first`` marks those that stay, each in the text with the smallest id that holds it; others with the same ``content`` are
+    alike to it, or to one that gave way to it. So a paragraph may have several rows, and all that are alike, directly or over
+    others, are joined by ``content`` and place. Words at their ends that the one that stays lacks are left out.
     """
     bucket = Window.partitionBy("bucket")
     twins = saved(
@@ -235,15 +269,27 @@ def similar_paragraphs(rows: DataFrame, least: int, shard: int = SHARD) -> DataF
         .groupBy("content")
         .agg(F.min("id").alias("id"), F.max("shingles").alias("shingles"))
     )
-    keepers = _keepers(filed, saved(sets, "paragraph-shingles"))
+    keepers, alike = _keepers(filed, saved(sets, "paragraph-shingles"))
     named = places.drop("shingles").join(keepers, "content", "left").select(
         "id",
         (F.col("first_word") + F.coalesce("head", F.lit(0))).alias("first_word"),
         (F.col("end_word") - F.coalesce("tail", F.lit(0))).alias("end_word"),
+        F.col("content").alias("own"),
         F.coalesce("keeper", "content").alias("content"),
         F.coalesce(F.col("keeper") == F.col("content"), F.lit(True)).alias("same"),
     )
-    shared = named.groupBy("content").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).filter("lowest < highest")
+    lowest = named.filter("same").groupBy("content").agg(F.min("id").alias("lowest"))
     place = F.min(F.when(F.col("same"), F.col("first_word"))).over(Window.partitionBy("id", "content"))
     first = F.col("same") & (F.col("id") == F.col("lowest")) & (F.col("first_word") == place)
-    return named.join(shared, "content").select("id", "first_word", "end_word", "content", first.alias("first"))
+    told = named.join(lowest, "content").select("id", "first_word", "end_word", "own", "content", first.alias("first"))
+    # Who is alike to a paragraph that gave way to another one is named after that one too.
+    kept = keepers.select(F.col("content").alias("own"), "keeper")
+    both = alike.unionByName(alike.select(F.col("other").alias("own"), F.col("own").alias("other")))
+    ends = both.join(kept, "own", "left").withColumnRenamed("keeper", "own_keeper")
+    ends = ends.join(kept.select(F.col("own").alias("other"), "keeper"), "other", "left")
+    ends = ends.select("own", F.coalesce("own_keeper", "own").alias("named"), F.coalesce("keeper", "other").alias("also"))
+    also = ends.filter("named <> also").select("own", "also").distinct()
+    joined = told.join(also, "own").select("id", "first_word", "end_word", F.col("also").alias("content"), "first")
+    rows = told.drop("own").unionByName(joined)
+    shared = rows.groupBy("content").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    return rows.join(shared, "content").select("id", "first_word", "end_word", "content", "first")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparktally.llm.components import connected_components
 from sparktally.llm.exact_dedup import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates
 from sparktally.llm.passage_dedup import repeated_passages
-from sparktally.llm.similar_paragraphs import similar_paragraphs
+from sparktally.llm.similar_paragraphs import joining_pairs, nearest_kept, similar_paragraphs
 from sparktally.llm.simhash_dedup import (
     drop_near_duplicates,
     fingerprint,
@@ -201,6 +201,36 @@ def test_paragraphs_unlike_the_kept_one_stay(spark):
     assert {r.id: r.first for r in got} == {1: True, 2: False, 3: True, 4: False}
 
 
+def test_paragraphs_alike_over_others_are_one_cluster(spark):
+    draw = random.Random(10)
+    words = _some_words(draw, 100).split()
+    change = lambda *places: " ".join("edited" + str(at) if at in places else word for at, word in enumerate(words))
+    # 1 and 3 are too different; both are alike to 2, which gives way to 1.
+    docs = [(1, change(10, 30)), (2, change(30, 50)), (3, change(50, 70))]
+    rows = similar_paragraphs(spark.createDataFrame(docs, "id bigint, text string"), 24).collect()
+    assert {r.id: r.first for r in rows} == {1: True, 2: False, 3: True}
+    named = {i: {r.content for r in rows if r.id == i} for i in (1, 2, 3)}
+    assert named[1] & named[2] and named[2] & named[3]
+
+
+def test_joining_pairs_join_all_that_are_alike():
+    draw = np.random.default_rng(11)
+    texts = [draw.choice(36, 30, replace=False).astype(np.uint64) for _ in range(60)]
+    alike = lambda a, b: 5 * len(np.intersect1d(texts[a], texts[b])) >= 4 * len(np.union1d(texts[a], texts[b]))
+    given = [(own, keeper) for own, keeper, _, _ in nearest_kept(texts, np.zeros(len(texts), bool))]
+    pairs = list(joining_pairs(texts, given))
+    assert all(alike(a, b) for a, b in pairs)
+
+    def groups(links):
+        group = list(range(len(texts)))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return {frozenset(i for i, g in enumerate(group) if g == name) for name in group}
+
+    every = [(a, b) for a in range(len(texts)) for b in range(a) if alike(a, b)]
+    assert pairs and groups(given + pairs) == groups(every) != groups(given)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     for job in (exact_duplicates, drop_exact_duplicates, simhash_components, drop_near_duplicates, repeated_passages):
