@@ -44,3 +44,8 @@ def test_top_phrases_limit_before_shuffle(spark, small):
 def test_allow_list_filter_is_pushed_to_the_scan(spark, small):
     plan = _plan(place_jobs.allowed_posts_exact(spark, small))
     assert "isnotnull(location" in plan
+
+
+def test_words_of_posts_are_counted_before_they_are_listed(spark, small):
+    after = _plan(feed_jobs.term_counts_per_post(spark, small)).split("Generate")[0]
+    assert "Aggregate" not in after and "Exchange" not in after
