@@ -49,3 +49,8 @@ def test_allow_list_filter_is_pushed_to_the_scan(spark, small):
 def test_words_of_posts_are_counted_before_they_are_listed(spark, small):
     after = _plan(feed_jobs.term_counts_per_post(spark, small)).split("Generate")[0]
     assert "Aggregate" not in after and "Exchange" not in after
+
+
+def test_word_post_frequency_groups_listed_words_by_word_only(spark, small):
+    after = _plan(feed_jobs.word_post_frequency(spark, small)).split("Generate")[0]
+    assert "HashAggregate" in after and "post_id" not in after
