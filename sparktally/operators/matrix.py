@@ -4,26 +4,35 @@ A labelled entry table holds both operands of one or more products:
 ``label`` is ``side:r1,c1:r2,c2`` (side ``A`` or ``B``, A is r1 x c1, B is
 r2 x c2). A product is every valid entry sharing (r1, c1, r2, c2).
 
-Products are an equi-join on the inner index plus a sum, so each entry is
-shuffled once (not once per output cell) and partial sums are combined
-before the exchange on the output cell. The "touched" form adds the cells
-whose row of A or column of B is stored, with 0 where nothing matched;
-those cells come from the distinct touched rows and columns of each
-product, each expanded along the other operand's size.
+Products are an equi-join on the inner index plus a sum. Entries of an inner
+index that lie in the same block of rows or columns travel together to the
+blocks of cells they meet in, and each block is multiplied and added up in one
+task. Cells are never shuffled, and larger products have more tasks, not larger
+ones. The "touched" form adds the cells whose row of A or column of B is stored,
+with 0 where nothing matched: touched rows and columns go to their blocks too.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparktally.storage import run_folder, save_freed
+
 PRODUCT_KEY = ["rows_a", "cols_a", "rows_b", "cols_b"]
+# A block of cells, and lists of (line, v) for some of its rows and columns.
+BLOCK = ["_i", "_k", "_i_lines", "_k_lines"]
 _LABEL = r"\A([AB]):([0-9]+),([0-9]+):([0-9]+),([0-9]+)\z"
 _MAX_LONG = "9223372036854775807"
 # Cells of a row or column that are listed at a time.
 INDEX_BLOCK = 65_536
+# Rows and columns of a block of cells.
+SIDE = 256
+# Products and zeros that a task adds up, about, and the most tasks.
+TASK_CELLS, MOST_TASKS = 1_000_000, 20_000
 
 
 def _size(group: int) -> Column:
@@ -93,18 +102,46 @@ def _operands(valid: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
     return a, b
 
 
-def matmul(a: DataFrame, b: DataFrame, by: list[str] = ()) -> DataFrame:
-    """Sparse product over (by, i, j, a) and (by, j, k, b): cells with a matching ``j``.
+def _in_blocks(entries: DataFrame, by: list[str], line: str, value: Column, block: str, out: str) -> DataFrame:
+    """Lists ``out`` of (``line``, value) per ``by`` and ``block`` of lines."""
+    entry = F.struct(F.col(line).alias("line"), value.alias("v"))
+    return entries.groupBy(*by, F.expr(f"{line} div {SIDE}").alias(block)).agg(F.collect_list(entry).alias(out))
+
+
+def _zeros(lines: DataFrame, line: str) -> DataFrame:
+    """Zeros for all cells of the rows (``line`` i) or columns (k) in ``lines``, block by block."""
+    size, own, other = ("cols_b", "_i", "_k") if line == "i" else ("rows_a", "_k", "_i")
+    lists = _in_blocks(lines, PRODUCT_KEY, line, F.lit(0.0), own, own + "_lines")
+    lists = lists.withColumn("_blocks", F.expr(f"if({size} > 0, ({size} - 1) div {SIDE} + 1, 0)"))
+    start = F.col(other) * SIDE
+    across = F.sequence(start, start + F.least(F.lit(SIDE - 1), F.col(size) - 1 - start))
+    zeros = F.transform(across, lambda at: F.struct(at.alias("line"), F.lit(0.0).alias("v")))
+    return along(lists, "_blocks", other).withColumn(other + "_lines", zeros).select(*PRODUCT_KEY, *BLOCK)
 
-    Planned as a shuffle join on (by, j) and a partially aggregated sum on
-    (by, i, k); adaptive execution splits a hot inner index.
+
+def cell_sums(factors: list[tuple[DataFrame, DataFrame]], rows: DataFrame | None = None, cols: DataFrame | None = None) -> DataFrame:
+    """Sum of the sparse products of all ``factors``: cells (PRODUCT_KEY, i, k) with a matching ``j``, and their ``value``.
+
+    Factors are (PRODUCT_KEY, i, j, a) and (PRODUCT_KEY, j, k, b). Every cell of ``rows`` (PRODUCT_KEY, i) and ``cols``
+    (PRODUCT_KEY, k) is there too, with 0 if nothing matches. What meets in each block is saved first, to know how many
+    products there will be.
     """
-    by = list(by)
-    return (
-        a.join(b, [*by, "j"])
-        .groupBy(*by, "i", "k")
-        .agg(F.sum(F.col("a") * F.col("b")).alias("value"))
-    )
+    inner = [*PRODUCT_KEY, "j"]
+    parts = [
+        _in_blocks(a, inner, "i", F.col("a"), "_i", "_i_lines")
+        .join(_in_blocks(b, inner, "k", F.col("b"), "_k", "_k_lines"), inner).select(*PRODUCT_KEY, *BLOCK)
+        for a, b in factors
+    ]
+    parts += [_zeros(lines, line) for lines, line in ((rows, "i"), (cols, "k")) if lines is not None]
+    spark = parts[0].sparkSession
+    met = save_freed(reduce(DataFrame.unionByName, parts), run_folder(spark, "matrix_blocks"))
+    products = met.agg(F.sum(F.size("_i_lines").cast("double") * F.size("_k_lines"))).first()[0] or 0
+    tasks = min(MOST_TASKS, math.ceil(products / TASK_CELLS) or 1)
+    block = [*PRODUCT_KEY, "_i", "_k"]
+    dealt = met.repartition(tasks, *block).select(*block, "_k_lines", F.explode("_i_lines").alias("_a"))
+    pairs = dealt.select(*block, "_a", F.explode("_k_lines").alias("_b"))
+    sums = pairs.groupBy(*block, F.col("_a.line").alias("i"), F.col("_b.line").alias("k"))
+    return sums.agg(F.sum(F.col("_a.v") * F.col("_b.v")).alias("value")).select(*PRODUCT_KEY, "i", "k", "value")
 
 
 def _label(df: DataFrame) -> DataFrame:
@@ -117,7 +154,7 @@ def _label(df: DataFrame) -> DataFrame:
 def sparse_product(valid: DataFrame) -> DataFrame:
     """Per product, cells where some inner index matches (zero sums kept)."""
     a, b = _operands(valid, PRODUCT_KEY)
-    return _label(matmul(a, b, PRODUCT_KEY))
+    return _label(cell_sums([(a, b)]))
 
 
 def along(lines: DataFrame, size: str, out: str) -> DataFrame:
@@ -142,16 +179,9 @@ def labelled_product(valid: DataFrame) -> DataFrame:
     """Per product, every cell (i, k) whose row of A or column of B holds an entry, with its
     sum of products, 0 where no ``j`` matches.
 
-    The touched cells join the partial products as zeros, and one aggregate adds all up.
+    The touched cells join the products as zeros, and all are added up block by block.
     """
-    a_rows, b_cols = _touched_lines(valid)
-    zero = F.lit(0.0).alias("value")
-    by_row = along(a_rows, "cols_b", "k").select(*PRODUCT_KEY, "i", "k", zero)
-    by_col = along(b_cols, "rows_a", "i").select(*PRODUCT_KEY, "i", "k", zero)
-    a, b = _operands(valid, PRODUCT_KEY)
-    parts = matmul(a, b, PRODUCT_KEY).select(*PRODUCT_KEY, "i", "k", "value")
-    cells = parts.unionByName(by_row).unionByName(by_col)
-    return _label(cells.groupBy(*PRODUCT_KEY, "i", "k").agg(F.sum("value").alias("value")))
+    return _label(cell_sums([_operands(valid, PRODUCT_KEY)], *_touched_lines(valid)))
 
 
 def product_changes(old: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -167,14 +197,11 @@ def product_changes(old: DataFrame, corrections: DataFrame) -> DataFrame:
     changed_a, changed_b = _operands(corrections, PRODUCT_KEY)
     had_rows, had_cols = _touched_lines(old)
     new_rows, new_cols = _touched_lines(corrections)
-    zero = F.lit(0.0).alias("value")
-    cells = [
-        matmul(changed_a, b, PRODUCT_KEY),
-        matmul(a, changed_b, PRODUCT_KEY),
-        along(new_rows.join(had_rows, [*PRODUCT_KEY, "i"], "left_anti"), "cols_b", "k").select(*PRODUCT_KEY, "i", "k", zero),
-        along(new_cols.join(had_cols, [*PRODUCT_KEY, "k"], "left_anti"), "rows_a", "i").select(*PRODUCT_KEY, "i", "k", zero),
-    ]
-    return reduce(DataFrame.unionByName, cells).groupBy(*PRODUCT_KEY, "i", "k").agg(F.sum("value").alias("value"))
+    return cell_sums(
+        [(changed_a, b), (a, changed_b)],
+        new_rows.join(had_rows, [*PRODUCT_KEY, "i"], "left_anti"),
+        new_cols.join(had_cols, [*PRODUCT_KEY, "k"], "left_anti"),
+    )
 
 
 def updated_cells(product: DataFrame, changes: DataFrame) -> DataFrame:
@@ -202,7 +229,7 @@ def product_inventory(valid: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("side") == "B", F.col("j"))).alias("_c"),
     )
     a, b = _operands(valid, PRODUCT_KEY)
-    matched = matmul(a, b, PRODUCT_KEY).groupBy(*PRODUCT_KEY).agg(F.count(F.lit(1)).alias("cells_matched"))
+    matched = cell_sums([(a, b)]).groupBy(*PRODUCT_KEY).agg(F.count(F.lit(1)).alias("cells_matched"))
     touched = F.col("_r") * F.col("cols_b") + F.col("_c") * F.col("rows_a") - F.col("_r") * F.col("_c")
     return entries.join(matched, PRODUCT_KEY, "left").select(
         *PRODUCT_KEY, "entries_a", "entries_b", touched.alias("cells_touched"),

@@ -142,3 +142,17 @@ def test_product_job_sends_entries_to_blocks_of_cells(spark):
         for i, k, value in zip(row.i, row.k, row.value, strict=True):
             got[i, k] += value
     assert dict(got) == {(row.i, row.k): row.value for row in mx.labelled_product(valid).collect()}
+
+
+def test_blocks_of_cells_are_added_up_where_they_are_multiplied(spark, monkeypatch):
+    monkeypatch.setattr(mx, "SIDE", 2)
+    monkeypatch.setattr(mx, "TASK_CELLS", 8)
+    draw = np.random.default_rng(3)
+    a, b = draw.integers(-2, 3, (5, 4)), draw.integers(-2, 3, (4, 7))
+    a[2], b[:, 3] = 0, 0
+    rows = [(f"{side}:5,4:4,7", i, j, float(m[i, j])) for side, m in (("A", a), ("B", b)) for i, j in zip(*map(list, np.nonzero(m)))]
+    rows = [(label, int(i), int(j), v) for label, i, j, v in rows]
+    product = mx.labelled_product(mx.decode_entries(_entries(spark, rows)))
+    plan = product._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Generate")[0]
+    assert _cells(product) == {(i, k): (a @ b)[i, k] for i in range(5) for k in range(7) if a[i].any() or b[:, k].any()}
