@@ -211,7 +211,9 @@ def updated_cells(product: DataFrame, changes: DataFrame) -> DataFrame:
     """
     cell = [*PRODUCT_KEY, "i", "k"]
     before = product.select(*cell, F.col("value").alias("old_value"), F.lit(True).alias("_held"))
-    both = changes.join(before, cell, "left").where((F.col("value") != 0) | F.col("_held").isNull())
+    # As many tasks as the product's size asks for, so none sorts more than about TASK_CELLS cells.
+    tasks = min(MOST_TASKS, math.ceil(product.count() / TASK_CELLS) or 1)
+    both = changes.repartition(tasks, *cell).join(before.repartition(tasks, *cell), cell, "left").where((F.col("value") != 0) | F.col("_held").isNull())
     return _label(both.withColumn("value", F.struct(
         "old_value", (F.coalesce("old_value", F.lit(0.0)) + F.col("value")).alias("new_value")
     ))).select("label", *cell, "value.*")

@@ -156,3 +156,14 @@ def test_blocks_of_cells_are_added_up_where_they_are_multiplied(spark, monkeypat
     plan = product._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.split("Generate")[0]
     assert _cells(product) == {(i, k): (a @ b)[i, k] for i in range(5) for k in range(7) if a[i].any() or b[:, k].any()}
+
+
+def test_larger_products_are_compared_in_more_tasks(spark, monkeypatch):
+    rows = [(f"{side}:4,4:4,4", k, k, 1.0) for side in "AB" for k in range(4)]
+    valid = mx.decode_entries(_entries(spark, rows))
+    product = mx.labelled_product(valid)
+    changes = mx.product_changes(valid, mx.decode_entries(_entries(spark, rows[:1])))
+    monkeypatch.setattr(mx, "TASK_CELLS", 1)
+    changed = mx.updated_cells(product, changes)
+    assert ", 16), REPARTITION_BY_NUM" in changed._jdf.queryExecution().executedPlan().toString()
+    assert [(r.i, r.k, r.old_value, r.new_value) for r in changed.collect()] == [(0, 0, 1.0, 2.0)]
