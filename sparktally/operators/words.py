@@ -7,11 +7,16 @@ shuffle; a hot word or a hot location costs one partial row per task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.text import words
-from sparktally.storage import shared_folder
+from sparktally.storage import run_folder, save_freed, shared_folder
+
+#: Posts whose words a task counts, about.
+TASK_POSTS = 250_000
 
 
 def tokenize(posts: DataFrame, doc: str = "post_id", text: str = "post") -> DataFrame:
@@ -64,18 +69,26 @@ def counted_words(posts: DataFrame, doc: str = "post_id", text: str = "post") ->
 
 def term_counts(posts: DataFrame, doc: str = "post_id", text: str = "post") -> DataFrame:
     """Occurrences of each word within each document: ``doc``, ``word``, ``count``."""
+    return _listed(counted_words(posts, doc, text), doc)
+
+
+def _listed(counted: DataFrame, doc: str) -> DataFrame:
     # A plain inline() would make the optimizer count the words once more, to leave out texts without any.
-    return counted_words(posts, doc, text).select(doc, F.inline_outer("terms")).where("word is not null")
+    return counted.select(doc, F.inline_outer("terms")).where("word is not null")
 
 
-def word_post_frequency(posts: DataFrame, doc: str = "post_id", text: str = "post") -> DataFrame:
+def word_post_frequency(posts: DataFrame, doc: str = "post_id", text: str = "post", rows: int = 0) -> DataFrame:
     """Per word, the number of documents holding it and its total occurrences.
 
     Built from per-document term counts, so the document count is a plain
-    count of rows rather than a distinct count.
+    count of rows rather than a distinct count. The term counts are saved
+    first, by more tasks where ``posts`` come from more ``rows``, so that no
+    task holds more posts as the table grows.
     """
+    path = f"{run_folder(posts.sparkSession, 'word_post_frequency')}/terms"
+    counted = save_freed(counted_words(posts, doc, text), path, math.ceil(rows / TASK_POSTS))
     return (
-        term_counts(posts, doc, text)
+        _listed(counted, doc)
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("posts"), F.sum("count").alias("occurrences"))
     )

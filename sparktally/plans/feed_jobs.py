@@ -47,7 +47,7 @@ def top_words(spark: SparkSession, base: str) -> DataFrame:
 
 def word_post_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Per word: distinct posts holding it and total occurrences."""
-    return wd.word_post_frequency(read_distinct_posts(spark, base, "post"))
+    return wd.word_post_frequency(read_distinct_posts(spark, base, "post"), rows=read_post_feed(spark, base).count())
 
 
 def word_count_by_location(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from sparktally.operators import words
 from sparktally.plans import csv_jobs, feed_jobs, matrix_jobs, place_jobs, set_jobs
 
 
@@ -54,3 +55,15 @@ def test_words_of_posts_are_counted_before_they_are_listed(spark, small):
 def test_word_post_frequency_groups_listed_words_by_word_only(spark, small):
     after = _plan(feed_jobs.word_post_frequency(spark, small)).split("Generate")[0]
     assert "HashAggregate" in after and "post_id" not in after
+
+
+def test_words_of_more_posts_are_counted_by_more_tasks(spark, small, monkeypatch):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging), spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(words, "TASK_POSTS", 50)
+    spark.conf.set(merging, "false")
+    try:
+        files = feed_jobs.word_post_frequency(spark, small).inputFiles()
+    finally:
+        spark.conf.set(merging, before[0])
+    assert len(files) >= 20 and spark.conf.get("spark.sql.shuffle.partitions") == before[1]
